@@ -250,3 +250,68 @@ def user_news_recommendations(spark: SparkSession, root: str) -> DataFrame:
     results = recommend(profiles, "query", recent(vectors(spark, root)))
     recs = profiles.join(results, "query", "left").select("query", F.col("result").alias("recommendations"))
     return tables.overwrite(recs, f"{run_dir(spark, 'news')}/user_news_recommendations")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, session zone UTC), used by the tests.  The recency
+# cutoff of the defaults is 1711648800 (2024-03-31T18:00:00Z minus 3 days).
+
+RECENT_ITEMS_SQL = "SELECT id, title, published_at, batch_id FROM news_vectors WHERE published_at > 1711648800"
+
+EPOCH_TO_ISO_SQL = "SELECT id, strftime(to_timestamp(published_at), '%Y-%m-%dT%H:%M:%S') AS published_iso FROM news_vectors"
+
+VECTOR_SNAPSHOT_SQL = "SELECT id, title, published_at, embedding, batch_id FROM news_vectors"
+
+QUERY_DEMAND_SQL = r"""
+SELECT regexp_replace(query, '^[ \t\x{3000}]+|[ \t\x{3000}]+$', '', 'g') AS query,
+       count(*) AS requests, count(DISTINCT user_id) AS users,
+       min(requested_at) AS first_at, max(requested_at) AS last_at
+FROM search_requests WHERE query IS NOT NULL GROUP BY 1"""
+
+_PAIR_DISTANCES = """
+list_sum(list_transform(list_zip({a}, {b}),
+  lambda x: (CAST(x[1] AS DOUBLE) - CAST(x[2] AS DOUBLE)) * (CAST(x[1] AS DOUBLE) - CAST(x[2] AS DOUBLE))))"""
+
+KNN_JOIN_SQL = (
+    """
+WITH items AS (SELECT id, embedding FROM news_vectors WHERE published_at > 1711648800),
+requests AS (SELECT request_id, query_embedding FROM search_requests WHERE query_embedding IS NOT NULL),
+scored AS (
+  SELECT r.request_id, i.id, """
+    + _PAIR_DISTANCES.format(a="r.query_embedding", b="i.embedding")
+    + """ AS distance
+  FROM requests r CROSS JOIN items i)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY distance, id) AS rank FROM scored)
+WHERE rank <= 3"""
+)
+
+RELATED_ARTICLES_SQL = (
+    """
+WITH items AS (SELECT id, embedding FROM news_vectors WHERE published_at > 1711648800),
+scored AS (
+  SELECT a.id, b.id AS neighbor_id, """
+    + _PAIR_DISTANCES.format(a="a.embedding", b="b.embedding")
+    + """ AS distance
+  FROM items a JOIN items b ON a.id <> b.id)
+SELECT id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY distance, neighbor_id) AS rank FROM scored)
+WHERE rank <= 3"""
+)
+
+TITLE_POPULARITY_SQL = """
+WITH docs AS (
+  SELECT CAST(json_extract(result, '$.documents') AS VARCHAR[][]) AS d
+  FROM recommendation_log
+  WHERE json_valid(result) AND json_type(result) = 'OBJECT' AND json_type(result, '$.documents') = 'ARRAY'),
+titles AS (SELECT unnest(flatten(d)) AS title FROM docs),
+counts AS (SELECT title, count(*) AS count FROM titles WHERE title IS NOT NULL GROUP BY title)
+SELECT title, count, CAST(row_number() OVER (ORDER BY count DESC, title) AS INTEGER) AS rank FROM counts"""
+
+TITLE_POPULARITY_HITS_SQL = """
+WITH elements AS (
+  SELECT unnest(json_extract(result, '$[*]')) AS e
+  FROM recommendation_log WHERE json_valid(result) AND json_type(result) = 'ARRAY'),
+titles AS (SELECT json_extract_string(e, '$.title') AS title FROM elements WHERE json_type(e) = 'OBJECT'),
+counts AS (SELECT title, count(*) AS count FROM titles WHERE title IS NOT NULL GROUP BY title)
+SELECT title, count, CAST(row_number() OVER (ORDER BY count DESC, title) AS INTEGER) AS rank FROM counts"""

@@ -168,3 +168,141 @@ def profile_query_text(spark: SparkSession, root: str) -> DataFrame:
     """Search text of every user version: band+代, gender, location, category."""
     hist = users_history_frame(spark, root)
     return hist.select(F.col("id").alias("user_id"), profile_query().alias("query"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, landed tables registered as views by name), used by
+# the tests to check the DataFrame jobs above.
+
+CLEAN_CHANGES_CTE = r"""
+clean AS (
+  SELECT change_type, id,
+    CASE WHEN regexp_matches(timestamp, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$')
+         THEN try_cast(replace(timestamp, 'T', ' ') AS TIMESTAMP) END AS timestamp,
+    CASE WHEN regexp_matches(date_of_birth, '^\d{4}-\d{2}-\d{2}$')
+         THEN try_cast(date_of_birth AS DATE) END AS date_of_birth,
+    gender, last_name, first_name, location, news_category, source_file
+  FROM user_changes
+  WHERE change_type IN ('INSERT', 'UPDATE', 'DELETE')
+)"""
+
+HISTORY_CTE = (
+    CLEAN_CHANGES_CTE
+    + r""",
+anon AS (
+  SELECT change_type, id, timestamp,
+    CAST(floor((2024 - year(date_of_birth)) / 10) * 10 AS BIGINT) AS generations,
+    gender, location, news_category
+  FROM clean
+),
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY id, timestamp
+      ORDER BY (change_type = 'DELETE') DESC, generations DESC NULLS LAST, gender DESC NULLS LAST,
+               location DESC NULLS LAST, news_category DESC NULLS LAST) AS rn
+    FROM anon WHERE id IS NOT NULL AND timestamp IS NOT NULL)
+  WHERE rn = 1
+),
+history AS (
+  SELECT id, timestamp, generations, gender, location, news_category,
+         timestamp AS __START_AT, __END_AT
+  FROM (SELECT *, lead(timestamp) OVER (PARTITION BY id ORDER BY timestamp) AS __END_AT FROM kept)
+  WHERE change_type <> 'DELETE'
+)"""
+)
+
+CURRENT_CTE = (
+    CLEAN_CHANGES_CTE
+    + r""",
+current_users AS (
+  SELECT id, timestamp, date_of_birth, gender, last_name, first_name, location, news_category
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY id
+      ORDER BY timestamp DESC, (change_type = 'DELETE') DESC, date_of_birth DESC NULLS LAST,
+               gender DESC NULLS LAST, last_name DESC NULLS LAST, first_name DESC NULLS LAST,
+               location DESC NULLS LAST, news_category DESC NULLS LAST) AS rn
+    FROM clean WHERE id IS NOT NULL AND timestamp IS NOT NULL)
+  WHERE rn = 1 AND change_type <> 'DELETE'
+)"""
+)
+
+USERS_CDC_CLEAN_SQL = (
+    "WITH " + CLEAN_CHANGES_CTE + """
+SELECT change_type, id, timestamp, date_of_birth, gender, last_name, first_name, location, news_category
+FROM clean"""
+)
+
+CHANGE_EXPECTATION_METRICS_SQL = r"""
+SELECT 'valid_change_type' AS rule, count(*) AS checked,
+       count(*) FILTER (WHERE change_type IS NULL OR change_type NOT IN ('INSERT', 'UPDATE', 'DELETE')) AS failed
+FROM user_changes
+UNION ALL
+SELECT 'null_key_or_sequence', count(*),
+       count(*) FILTER (WHERE id IS NULL OR NOT coalesce(regexp_matches(timestamp,
+         '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$'), false)
+         OR try_cast(replace(timestamp, 'T', ' ') AS TIMESTAMP) IS NULL)
+FROM user_changes WHERE change_type IN ('INSERT', 'UPDATE', 'DELETE')"""
+
+USERS_CURRENT_SQL = "WITH " + CURRENT_CTE + "\nSELECT * FROM current_users"
+
+USERS_HISTORY_SQL = "WITH " + HISTORY_CTE + "\nSELECT * FROM history"
+
+USERS_CURRENT_FROM_HISTORY_SQL = (
+    "WITH " + HISTORY_CTE + """
+SELECT id, timestamp, generations, gender, location, news_category, __START_AT FROM history WHERE __END_AT IS NULL"""
+)
+
+USERS_AS_OF_SQL = (
+    "WITH " + HISTORY_CTE + """
+SELECT id, timestamp, generations, gender, location, news_category, __START_AT FROM history
+WHERE __START_AT <= TIMESTAMP '2024-03-01 00:00:00'
+  AND (__END_AT IS NULL OR __END_AT > TIMESTAMP '2024-03-01 00:00:00')"""
+)
+
+USER_LOCATIONS_SQL = (
+    "WITH " + HISTORY_CTE + """
+SELECT location, count(*) AS user_count FROM history WHERE __END_AT IS NULL GROUP BY location"""
+)
+
+USER_LOCATIONS_SCD1_SQL = (
+    "WITH " + CURRENT_CTE + """
+SELECT location, count(*) AS user_count FROM current_users GROUP BY location"""
+)
+
+CATEGORY_TRANSITIONS_SQL = (
+    "WITH " + HISTORY_CTE + """
+SELECT a.news_category AS from_category, b.news_category AS to_category, count(*) AS transitions
+FROM history a JOIN history b ON a.id = b.id AND a.__END_AT = b.__START_AT
+WHERE a.news_category IS DISTINCT FROM b.news_category
+GROUP BY 1, 2"""
+)
+
+LATE_CHANGE_REPORT_SQL = (
+    "WITH " + CLEAN_CHANGES_CTE + """,
+considered AS (SELECT id, timestamp, source_file FROM clean WHERE id IS NOT NULL AND timestamp IS NOT NULL),
+per_file AS (SELECT id, source_file, max(timestamp) AS mx FROM considered GROUP BY 1, 2),
+earlier AS (
+  SELECT id, source_file,
+         max(mx) OVER (PARTITION BY id ORDER BY source_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS em
+  FROM per_file)
+SELECT c.source_file, count(*) AS rows, count(*) FILTER (WHERE c.timestamp < e.em) AS late_rows
+FROM considered c JOIN earlier e USING (id, source_file)
+GROUP BY c.source_file"""
+)
+
+LOCATION_POPULATION_DAILY_SQL = (
+    "WITH " + HISTORY_CTE + """,
+days AS (SELECT CAST(d AS DATE) AS day, d + INTERVAL 1 DAY AS t
+         FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2024-04-01', INTERVAL 1 DAY) AS r(d))
+SELECT day, location, count(*) AS users
+FROM days JOIN history ON __START_AT <= t AND (__END_AT IS NULL OR __END_AT > t)
+GROUP BY day, location"""
+)
+
+PROFILE_QUERY_TEXT_SQL = (
+    "WITH " + HISTORY_CTE + """
+SELECT id AS user_id, concat_ws(' ', CAST(generations AS VARCHAR) || '代', gender, location, news_category) AS query
+FROM history"""
+)

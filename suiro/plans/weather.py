@@ -259,3 +259,133 @@ def seed_locations(spark: SparkSession, root: str) -> DataFrame:
     rows = tables.scan(spark, root, "locations", ["location_index", "name", "lat", "lon"])
     tables.overwrite(rows, path)
     return tables.overwrite(rows, path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, session zone UTC), used by the tests.
+
+DAILY_WEATHER_CTE = """
+daily AS (
+  SELECT CAST(timezone('Asia/Tokyo', timestamp) AS DATE) AS date, location,
+         CASE WHEN isnan(temperature_2m) THEN NULL ELSE temperature_2m END AS temp, rain
+  FROM weather_hourly
+)"""
+
+DAILY_WEATHER_LOCAL_SQL = "WITH " + DAILY_WEATHER_CTE + "\nSELECT * FROM daily"
+
+WEATHER_TODAY_SQL = "WITH " + DAILY_WEATHER_CTE + "\nSELECT * FROM daily WHERE date = DATE '2024-03-31'"
+
+DAILY_WEATHER_STATS_CTE = (
+    DAILY_WEATHER_CTE
+    + """,
+stats AS (
+  SELECT max(date) AS date, location, min(temp) AS temp_min, max(temp) AS temp_max,
+         round(CAST(CAST(avg(temp) AS VARCHAR) AS DECIMAL(38, 18)), 2)::DOUBLE AS temp_avg
+  FROM daily WHERE date = DATE '2024-03-31' GROUP BY location
+)"""
+)
+
+DAILY_WEATHER_STATS_SQL = "WITH " + DAILY_WEATHER_STATS_CTE + "\nSELECT * FROM stats"
+
+DAILY_STATS_SQL = (
+    "WITH "
+    + DAILY_WEATHER_STATS_CTE
+    + ""","""
+    + users.HISTORY_CTE
+    + """,
+counts AS (SELECT location, count(*) AS user_count FROM history WHERE __END_AT IS NULL GROUP BY location)
+SELECT s.date, s.location, s.temp_min, s.temp_max, s.temp_avg, c.user_count
+FROM stats s LEFT JOIN counts c ON s.location = c.location"""
+)
+
+DAILY_STATS_ADHOC_SQL = (
+    "WITH "
+    + DAILY_WEATHER_STATS_CTE
+    + ","
+    + users.CURRENT_CTE
+    + """,
+counts AS (SELECT location, count(*) AS user_count FROM current_users GROUP BY location)
+SELECT s.date, s.location, s.temp_min, s.temp_max, s.temp_avg, c.user_count
+FROM stats s LEFT JOIN counts c ON s.location = c.location"""
+)
+
+DAILY_STATS_BACKFILL_SQL = (
+    "WITH "
+    + DAILY_WEATHER_CTE
+    + ","
+    + users.HISTORY_CTE
+    + """,
+stats AS (
+  SELECT date, location, min(temp) AS temp_min, max(temp) AS temp_max,
+         round(CAST(CAST(avg(temp) AS VARCHAR) AS DECIMAL(38, 18)), 2)::DOUBLE AS temp_avg,
+         timezone('Asia/Tokyo', CAST(date + 1 AS TIMESTAMP)) AS t
+  FROM daily GROUP BY date, location
+),
+counts AS (
+  SELECT s.date, s.location, count(*) AS user_count
+  FROM stats s JOIN history h ON h.location = s.location
+   AND timezone('UTC', h.__START_AT) <= s.t AND (h.__END_AT IS NULL OR timezone('UTC', h.__END_AT) > s.t)
+  GROUP BY 1, 2
+)
+SELECT s.date, s.location, s.temp_min, s.temp_max, s.temp_avg, c.user_count
+FROM stats s LEFT JOIN counts c USING (date, location)"""
+)
+
+WEATHER_DATA_GAPS_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY) AS r(d)),
+locs AS (SELECT DISTINCT location FROM weather_hourly),
+present AS (
+  SELECT location, CAST(timestamp AS DATE) AS day, count(DISTINCT timestamp) AS n
+  FROM weather_hourly WHERE date_trunc('hour', timestamp) = timestamp GROUP BY 1, 2)
+SELECT l.location, d.day, CAST(24 - coalesce(p.n, 0) AS INTEGER) AS missing_hours
+FROM locs l CROSS JOIN days d LEFT JOIN present p ON p.location = l.location AND p.day = d.day
+WHERE 24 - coalesce(p.n, 0) > 0"""
+
+UNPACK_FORECAST_SERIES_CTE = """
+responses AS (SELECT DISTINCT ON (fetched_at, location_index) * FROM forecast_responses),
+checked AS (
+  SELECT r.*, l.name AS location,
+         CASE WHEN time_end > time THEN CAST(ceil((time_end - time) / interval) AS BIGINT) ELSE 0 END AS n
+  FROM responses r LEFT JOIN locations l USING (location_index)
+),
+unpacked AS (
+  SELECT fetched_at, to_timestamp(time + k * interval) AS timestamp, location,
+         CASE WHEN isnan(temperature_2m[k + 1]) THEN NULL ELSE temperature_2m[k + 1] END AS temperature_2m,
+         CASE WHEN isnan(rain[k + 1]) THEN NULL ELSE rain[k + 1] END AS rain
+  FROM checked, range(n) AS r(k)
+  WHERE time_end > time AND location IS NOT NULL AND len(temperature_2m) = n AND len(rain) = n
+)"""
+
+UNPACK_FORECAST_SERIES_SQL = "WITH " + UNPACK_FORECAST_SERIES_CTE + "\nSELECT * FROM unpacked"
+
+FORECAST_REVISIONS_SQL = (
+    "WITH "
+    + UNPACK_FORECAST_SERIES_CTE
+    + """
+SELECT location, timestamp, count(*) AS forecasts,
+       arg_min_null(temperature_2m, fetched_at) AS first_temp,
+       arg_max_null(temperature_2m, fetched_at) AS last_temp,
+       max(temperature_2m)::DOUBLE - min(temperature_2m)::DOUBLE AS temp_spread
+FROM unpacked GROUP BY location, timestamp"""
+)
+
+WEATHER_MERGE_UPSERT_SQL = (
+    "WITH "
+    + UNPACK_FORECAST_SERIES_CTE
+    + """,
+latest AS (SELECT DISTINCT ON (timestamp, location) * FROM unpacked ORDER BY timestamp, location, fetched_at DESC),
+matched AS (
+  SELECT w.timestamp, w.location, w.temperature_2m AS t0, w.rain AS r0, s.temperature_2m AS t1, s.rain AS r1,
+         s.location IS NOT NULL AS hit
+  FROM weather_hourly w LEFT JOIN latest s ON s.timestamp = w.timestamp AND s.location = w.location
+)
+SELECT timestamp, location,
+       CASE WHEN upd THEN t1 ELSE t0 END AS temperature_2m,
+       CASE WHEN upd THEN r1 ELSE r0 END AS rain,
+       CASE WHEN upd THEN 'updated' ELSE 'unchanged' END AS action
+FROM (SELECT *, coalesce(hit AND t0 IS NOT NULL AND t1 IS NOT NULL AND r0 IS NOT NULL AND r1 IS NOT NULL
+                         AND (isnan(t0) OR t0 <> t1) AND (isnan(r0) OR r0 <> r1), false) AS upd FROM matched)
+UNION ALL
+SELECT s.timestamp, s.location, s.temperature_2m, s.rain, 'inserted'
+FROM latest s ANTI JOIN weather_hourly w ON s.timestamp = w.timestamp AND s.location = w.location"""
+)
