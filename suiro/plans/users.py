@@ -306,3 +306,49 @@ PROFILE_QUERY_TEXT_SQL = (
 SELECT id AS user_id, concat_ws(' ', CAST(generations AS VARCHAR) || '代', gender, location, news_category) AS query
 FROM history"""
 )
+
+
+# ------------------------------------------------------------------ incremental
+
+
+def refresh_from_landing(spark: SparkSession, landing_dir: str, base: str, as_of: dt.datetime = AS_OF):
+    """One refresh run: new landed files -> raw -> clean, SCD1 and SCD2 tables.
+
+    Every stage keeps its own checkpoint under ``base``, so calling this
+    again processes only files that landed since, and a rerun with nothing
+    new changes nothing.  Returns the :class:`ChangeApplier` for reading
+    the maintained tables.
+    """
+    from suiro.streaming.changes import ChangeApplier
+    from suiro.streaming.files import apply_raw_stream, ingest_change_files
+
+    pin_utc(spark)
+    raw_path = f"{base}/users_cdc_raw"
+    ingest_change_files(spark, landing_dir, raw_path, f"{base}/_checkpoints/users_cdc_raw")
+    applier = ChangeApplier(spark, f"{base}/state", as_of)
+    apply_raw_stream(spark, raw_path, f"{base}/_checkpoints/apply_changes", applier.apply)
+    return applier
+
+
+def users_scd_incremental(spark: SparkSession, root: str, batches: int = 8) -> DataFrame:
+    """Maintain the history batch by batch from change files taken in name order.
+
+    Files are grouped into ``batches`` consecutive runs of names (a batch
+    may hold several files), each applied as one micro-batch against the
+    stored state; the last batch is then replayed, as after a restart, and
+    must change nothing.  The result equals the one-shot history.
+    """
+    from suiro.streaming.changes import ChangeApplier
+
+    raw = changes_raw(spark, root)
+    names = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    size = max(1, -(-len(names) // max(1, batches)))
+    applier = ChangeApplier(spark, run_dir(spark, "users_incremental"), AS_OF)
+    chunks = [names[i : i + size] for i in range(0, len(names), size)]
+    for batch_id, chunk in enumerate(chunks):
+        part = raw.where((F.col("source_file") >= chunk[0]) & (F.col("source_file") <= chunk[-1]))
+        applier.apply(part, batch_id)
+    if chunks:
+        last = len(chunks) - 1
+        applier.apply(raw.where(F.col("source_file") >= chunks[-1][0]), last)
+    return applier.table("users_anonymized")
