@@ -352,3 +352,23 @@ def users_scd_incremental(spark: SparkSession, root: str, batches: int = 8) -> D
         last = len(chunks) - 1
         applier.apply(raw.where(F.col("source_file") >= chunks[-1][0]), last)
     return applier.table("users_anonymized")
+
+
+def land_change_batch(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Write the change rows as a new CSV drop named by ``as_of`` and read it back.
+
+    A second write with the same ``as_of`` is refused, so a drop is never
+    replaced.
+    """
+    from suiro.sources.changes import CHANGE_SCHEMA, read_drops, write_drop
+
+    landing = f"{run_dir(spark, 'users_landing')}/landing"
+    rows = changes_raw(spark, root)
+    path = write_drop(rows, landing, as_of)
+    try:
+        write_drop(rows, landing, as_of)
+    except FileExistsError:
+        pass
+    else:
+        raise RuntimeError(f"drop {path} was written twice")
+    return read_drops(spark, path, CHANGE_SCHEMA)
