@@ -27,20 +27,16 @@ def as_col(c: Column | str) -> Column:
 
 
 def parse_utc_timestamp(text: Column | str) -> Column:
-    """Date-time text read as UTC; anything unparsable (or an invalid date) is null.
+    """Date-time text (``T`` or a space between date and time, optional
+    seconds and fraction, no offset) to a timestamp; anything else is null.
 
-    Fractions beyond microseconds are truncated.  Never raises under ANSI mode.
+    One ``rlike`` guards the shape and a ``try_cast`` does the parsing, so an
+    impossible date gives null rather than an error under ANSI mode.  The
+    text is read in the session time zone, which the jobs pin to UTC.
+    Fractions beyond microseconds are truncated.
     """
     t = as_col(text)
-    seconds = F.regexp_extract(t, _LOCAL_DATETIME, 3)
-    normalized = F.concat(
-        F.regexp_extract(t, _LOCAL_DATETIME, 1),
-        F.lit("T"),
-        F.regexp_extract(t, _LOCAL_DATETIME, 2),
-        F.when(seconds == "", F.lit(":00")).otherwise(seconds),
-        F.lit("Z"),
-    )
-    return F.when(t.rlike(_LOCAL_DATETIME), normalized.try_cast("timestamp"))
+    return F.when(t.rlike(_LOCAL_DATETIME), t.try_cast("timestamp"))
 
 
 def parse_iso_date(text: Column | str) -> Column:
