@@ -227,7 +227,7 @@ def _recommendations(spark: SparkSession, root: str, current_only: bool) -> Data
     history = users.users_history_frame(spark, root)
     if current_only:
         history = cdc.current_rows(history)
-    profiles = history.select(F.col("id").alias("user_id"), profile_query().alias("query"))
+    profiles = history.select(F.col("id").alias("user_id"), profile_query().alias("query")).checkpoint()
     results = recommend(profiles, "query", recent(vectors(spark, root)))
     return profiles.join(results, "query", "left").select("user_id", "query", "result")
 
@@ -315,3 +315,48 @@ WITH elements AS (
 titles AS (SELECT json_extract_string(e, '$.title') AS title FROM elements WHERE json_type(e) = 'OBJECT'),
 counts AS (SELECT title, count(*) AS count FROM titles WHERE title IS NOT NULL GROUP BY title)
 SELECT title, count, CAST(row_number() OVER (ORDER BY count DESC, title) AS INTEGER) AS rank FROM counts"""
+
+
+# ------------------------------------------------- learned (hosted) embeddings
+
+
+def hosted_query_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """``(query, embedding)``: learned query vectors logged with past searches.
+
+    The learned model maps equal text to equal vectors, so each normalised
+    query text that was ever searched has one vector.
+    """
+    requests = tables.scan(spark, root, "search_requests", ["query", "query_embedding"])
+    logged = requests.where(F.col("query").isNotNull() & F.col("query_embedding").isNotNull())
+    return logged.groupBy(trim_query("query").alias("query")).agg(F.first("query_embedding").alias("embedding"))
+
+
+def embed_titles_hosted_model(spark: SparkSession, root: str) -> DataFrame:
+    """Learned embeddings of titles (the collection) and of logged query texts.
+
+    ``kind`` is ``title`` (``key`` = article id) or ``query`` (``key`` = text).
+    """
+    titles = vectors(spark, root).select(
+        F.lit("title").alias("kind"), F.col("id").alias("key"), F.col("title").alias("text"), "embedding"
+    )
+    queries = hosted_query_vectors(spark, root).select(
+        F.lit("query").alias("kind"), F.col("query").alias("key"), F.col("query").alias("text"), "embedding"
+    )
+    return titles.unionByName(queries)
+
+
+def news_recommendations_hosted_model(spark: SparkSession, root: str) -> DataFrame:
+    """Recommendations for every user version with learned embeddings.
+
+    Titles use the collection's stored vectors; a profile text uses the
+    learned vector logged for the same text.  Profiles whose text was never
+    embedded get a null result (the model is not reachable offline).
+    """
+    history = users.users_history_frame(spark, root)
+    profiles = history.select(F.col("id").alias("user_id"), profile_query().alias("query")).checkpoint()
+    items = recent(vectors(spark, root))
+    query_vectors = profiles.select("query").distinct().join(hosted_query_vectors(spark, root), "query")
+    hits = knn.knn_join(query_vectors, items, N_HITS, "query", "embedding")
+    embedded = query_vectors.select("query").join(hits_as_json(hits, items, "query"), "query", "left")
+    results = embedded.select("query", F.coalesce("result", F.lit("[]")).alias("result"))
+    return profiles.join(results, "query", "left").select("user_id", "query", "result")
