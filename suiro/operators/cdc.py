@@ -77,11 +77,19 @@ def cast_changes(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_changes(raw: DataFrame, keep_extra: bool = False) -> DataFrame:
+def clean_changes(raw: DataFrame, keep_extra: bool = False, observation=None) -> DataFrame:
     """Drop rows failing ``valid_change_type`` and cast the typed columns.
 
     Extra columns (such as ``source_file``) are kept only with ``keep_extra``.
+    With a :class:`pyspark.sql.Observation`, the rows checked and dropped by
+    the rule are recorded while the data flows (``checked``, ``dropped``).
     """
+    if observation is not None:
+        raw = raw.observe(
+            observation,
+            F.count(F.lit(1)).alias("checked"),
+            F.count_if(~passes(valid_change_type())).alias("dropped"),
+        )
     kept = expect_or_drop(raw, {"valid_change_type": valid_change_type()})
     typed = cast_changes(kept)
     return typed if keep_extra else typed.select(*RAW_CHANGE_COLUMNS)

@@ -28,8 +28,14 @@ def changes_raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def users_cdc_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Typed change rows that pass ``valid_change_type``; repeats kept."""
-    return cdc.clean_changes(changes_raw(spark, root))
+    """Typed change rows that pass ``valid_change_type``; repeats kept.
+
+    The rule's checked and dropped counts are recorded as the observation
+    ``valid_change_type`` when the result is computed.
+    """
+    from pyspark.sql import Observation
+
+    return cdc.clean_changes(changes_raw(spark, root), observation=Observation("valid_change_type"))
 
 
 def change_expectation_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -333,24 +339,28 @@ def refresh_from_landing(spark: SparkSession, landing_dir: str, base: str, as_of
 def users_scd_incremental(spark: SparkSession, root: str, batches: int = 8) -> DataFrame:
     """Maintain the history batch by batch from change files taken in name order.
 
-    Files are grouped into ``batches`` consecutive runs of names (a batch
-    may hold several files), each applied as one micro-batch against the
-    stored state; the last batch is then replayed, as after a restart, and
-    must change nothing.  The result equals the one-shot history.
+    Files are ranked by name in Spark and grouped into ``batches`` runs of
+    consecutive names (a batch may hold several files); each run is applied
+    as one micro-batch against the stored state.  The last batch is then
+    replayed, as after a restart, and must change nothing.  The result equals
+    the one-shot history.
     """
+    from suiro.operators.ranking import global_row_number
     from suiro.streaming.changes import ChangeApplier
 
     raw = changes_raw(spark, root)
-    names = sorted(r[0] for r in raw.select("source_file").distinct().collect())
-    size = max(1, -(-len(names) // max(1, batches)))
+    files = global_row_number(raw.select("source_file").distinct(), [F.col("source_file")], "_rank")
+    n_files = files.count()
+    per_batch = max(1, -(-n_files // max(1, batches)))
+    assigned = raw.join(
+        files.select("source_file", ((F.col("_rank") - 1) / per_batch).cast("int").alias("_batch")), "source_file"
+    ).checkpoint()
     applier = ChangeApplier(spark, run_dir(spark, "users_incremental"), AS_OF)
-    chunks = [names[i : i + size] for i in range(0, len(names), size)]
-    for batch_id, chunk in enumerate(chunks):
-        part = raw.where((F.col("source_file") >= chunk[0]) & (F.col("source_file") <= chunk[-1]))
-        applier.apply(part, batch_id)
-    if chunks:
-        last = len(chunks) - 1
-        applier.apply(raw.where(F.col("source_file") >= chunks[-1][0]), last)
+    n_batches = -(-n_files // per_batch)
+    for batch_id in range(n_batches):
+        applier.apply(assigned.where(F.col("_batch") == batch_id).drop("_batch"), batch_id)
+    if n_batches:
+        applier.apply(assigned.where(F.col("_batch") == n_batches - 1).drop("_batch"), n_batches - 1)
     return applier.table("users_anonymized")
 
 

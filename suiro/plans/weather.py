@@ -226,8 +226,9 @@ def weather_merge_any(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_merge_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Inserted, updated and affected rows of the weather upsert."""
-    return merge.merge_counts(weather_merge_upsert(spark, root))
+    """Inserted, updated and affected rows of the weather upsert, stored for later jobs."""
+    counts = merge.merge_counts(weather_merge_upsert(spark, root))
+    return tables.overwrite(counts, f"{run_dir(spark, 'weather')}/weather_merge_metrics")
 
 
 def weather_ingest_merge(spark: SparkSession, root: str) -> DataFrame:
