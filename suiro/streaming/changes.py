@@ -1,13 +1,16 @@
 """Incremental change application: raw change files -> clean -> SCD1 / SCD2.
 
 ``ChangeApplier.apply(batch, batch_id)`` is a ``foreachBatch`` function.
-Per batch it appends the clean and anonymized changes, merges the batch's
-SCD1 winners into the stored state (tombstones kept), merges the batch's
-deduplicated changes into the stored change log, and recomputes history
-only for the ids the batch touched.  Every merge is a ``max`` over
-(sequence, delete flag, payload), which is associative and commutative, so
-the final tables do not depend on how changes were split into batches or
-in which order the batches came.
+Per batch it writes the clean and anonymized changes under the batch id,
+merges the batch's SCD1 winners into the stored state (tombstones kept),
+merges the batch's deduplicated changes into the stored change log, and
+recomputes history only for the ids the batch touched.  State is split into
+key buckets (:class:`suiro.streaming.state.BucketedState`), so a batch reads
+and rewrites only the buckets of the ids it carries.
+
+Every merge is a ``max`` over (sequence, delete flag, payload), which is
+associative and commutative, so the final tables do not depend on how
+changes were split into batches or in which order the batches came.
 """
 
 from __future__ import annotations
@@ -16,59 +19,72 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from suiro.operators import cdc
-from suiro.streaming.state import VersionedState
+from suiro.sources import tables
+from suiro.streaming.state import BucketedState
 
 
 class ChangeApplier:
     """Maintains users_cdc_clean, users_cdc_anonymized, users (SCD1) and users_anonymized (SCD2)."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: dt.datetime, bucket_seconds: int = 60):
+    STATE_TABLES = ("users_state", "users", "users_anonymized_log", "users_anonymized")
+    APPEND_TABLES = ("users_cdc_clean", "users_cdc_anonymized")
+
+    def __init__(self, spark: SparkSession, root: str, as_of: dt.datetime, bucket_seconds: int = 60, buckets: int = 64):
         self.spark = spark
-        self.state = VersionedState(spark, root)
+        self.root = root.rstrip("/")
+        self.state = BucketedState(spark, f"{self.root}/state", "id", buckets)
         self.as_of = as_of
         self.bucket_seconds = bucket_seconds
+        self._schemas: dict[str, object] = {}
 
-    # schemas of the stored state, derived from the batch operators
-    def _schemas(self, clean: DataFrame) -> tuple[StructType, StructType, StructType]:
-        scd1 = cdc.scd1_state(clean).schema
-        anon = cdc.anonymize(clean, self.as_of)
-        log = cdc.scd2_log(anon).schema
-        hist = cdc.scd2_history(cdc.scd2_log(anon)).schema
-        return scd1, log, hist
+    def _schema(self, name: str, clean: DataFrame):
+        if not self._schemas:
+            anon = cdc.anonymize(clean, self.as_of)
+            log = cdc.scd2_log(anon)
+            self._schemas = {
+                "users_state": cdc.scd1_state(clean).schema,
+                "users": cdc.scd1_current(cdc.scd1_state(clean)).schema,
+                "users_anonymized_log": log.schema,
+                "users_anonymized": cdc.scd2_history(log).schema,
+            }
+        return self._schemas[name]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of raw change rows (all text, optionally with ``source_file``)."""
         if self.state.is_committed(batch_id):
             return
-        prev = self.state.latest()
-        clean = cdc.clean_changes(batch, keep_extra=True)
-        clean = self.state.write("users_cdc_clean", clean, batch_id)
-        anon = self.state.write("users_cdc_anonymized", cdc.anonymize(clean, self.as_of), batch_id)
+        clean = tables.overwrite(cdc.clean_changes(batch, keep_extra=True), f"{self.root}/users_cdc_clean/v={batch_id}")
+        anon = tables.overwrite(cdc.anonymize(clean, self.as_of), f"{self.root}/users_cdc_anonymized/v={batch_id}")
         core = clean.select(*cdc.RAW_CHANGE_COLUMNS)
-        scd1_schema, log_schema, hist_schema = self._schemas(core)
-
-        state = cdc.merge_scd1_state(self.state.read("users_state", scd1_schema, prev), cdc.scd1_state(core))
-        state = self.state.write("users_state", state, batch_id)
-        self.state.write("users", cdc.scd1_current(state), batch_id)
+        batch_state = cdc.scd1_state(core)
+        buckets = self.state.touched_buckets(batch_state)
+        if buckets:
+            prev_state = self.state.read("users_state", self._schema("users_state", core), buckets)
+            state = self.state.write("users_state", cdc.merge_scd1_state(prev_state, batch_state), batch_id, buckets)
+            self.state.write("users", cdc.scd1_current(state), batch_id, buckets)
 
-        batch_log = cdc.scd2_log(anon.select(*[c for c in anon.columns if c != "source_file"]))
-        log = cdc.merge_scd2_log(self.state.read("users_anonymized_log", log_schema, prev), batch_log)
-        log = self.state.write("users_anonymized_log", log, batch_id)
-        touched = batch_log.select("id").distinct()
-        kept = self.state.read("users_anonymized", hist_schema, prev).join(touched, "id", "left_anti")
-        redone = cdc.scd2_history(log.join(touched, "id", "left_semi"), bucket_seconds=self.bucket_seconds)
-        self.state.write("users_anonymized", kept.unionByName(redone), batch_id)
+            batch_log = cdc.scd2_log(anon.select(*[c for c in anon.columns if c != "source_file"]))
+            prev_log = self.state.read("users_anonymized_log", self._schema("users_anonymized_log", core), buckets)
+            log = self.state.write("users_anonymized_log", cdc.merge_scd2_log(prev_log, batch_log), batch_id, buckets)
+            touched = batch_log.select("id").distinct()
+            prev_hist = self.state.read("users_anonymized", self._schema("users_anonymized", core), buckets)
+            kept = prev_hist.join(touched, "id", "left_anti")
+            redone = cdc.scd2_history(log.join(touched, "id", "left_semi"), bucket_seconds=self.bucket_seconds)
+            self.state.write("users_anonymized", kept.unionByName(redone), batch_id, buckets)
         self.state.commit(batch_id)
 
     def table(self, name: str) -> DataFrame:
-        """The newest committed version of a maintained table."""
+        """The newest committed contents of a maintained table."""
         version = self.state.latest()
         if version is None:
             raise ValueError("no batch has been applied yet")
-        if name in ("users_cdc_clean", "users_cdc_anonymized"):
-            stored = self.spark.read.parquet(f"{self.state.root}/{name}")
+        if name in self.APPEND_TABLES:
+            stored = self.spark.read.parquet(f"{self.root}/{name}")
             return stored.where(F.col("v") <= version).drop("v")
-        return self.spark.read.parquet(self.state.path(name, version))
+        held = self.state.manifest(version).get(name, {})
+        paths = [f"{self.state.root}/{name}/v={v}/_kb={b}" for b, v in held.items() if v is not None]
+        if not paths:
+            raise ValueError(f"{name} is empty")
+        return self.spark.read.parquet(*paths)
