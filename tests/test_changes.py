@@ -126,3 +126,16 @@ def test_quality_rules_and_quarantine(spark):
     clean = {r["id"]: r for r in cdc.clean_changes(df).where("id = 'c'").collect()}
     assert clean["c"]["timestamp"] == dt.datetime(2024, 1, 2, 3, 4, 5, 123456)
     assert clean["c"]["date_of_birth"] is None
+
+
+def test_small_batch_rewrites_only_its_bucket(spark, feed):
+    applier = ChangeApplier(spark, run_dir(spark, "test_buckets"), AS_OF, bucket_seconds=86_400, buckets=16)
+    applier.apply(feed, 0)
+    before = applier.state.manifest()
+    applier.apply(frame(spark, [("UPDATE", "a", 6, "W")], "f3"), 1)
+    after = applier.state.manifest()
+    for table in ChangeApplier.STATE_TABLES:
+        changed = {b for b, v in after[table].items() if before[table].get(b) != v}
+        assert len(changed) == 1, table
+    current = {r["id"]: r["location"] for r in applier.table("users").collect()}
+    assert current["a"] == "W" and current["c"] == "Y"
