@@ -22,7 +22,7 @@ from suiro.operators import cdc, knn
 from suiro.operators.ranking import global_row_number
 from suiro.plans import users
 from suiro.plans.common import AS_OF, N_DAYS_AGO, N_HITS
-from suiro.session import pin_utc, run_dir
+from suiro.session import checkpointed, pin_utc, run_dir
 from suiro.sources import tables
 
 
@@ -227,7 +227,7 @@ def _recommendations(spark: SparkSession, root: str, current_only: bool) -> Data
     history = users.users_history_frame(spark, root)
     if current_only:
         history = cdc.current_rows(history)
-    profiles = history.select(F.col("id").alias("user_id"), profile_query().alias("query")).checkpoint()
+    profiles = checkpointed(history.select(F.col("id").alias("user_id"), profile_query().alias("query")))
     results = recommend(profiles, "query", recent(vectors(spark, root)))
     return profiles.join(results, "query", "left").select("user_id", "query", "result")
 
@@ -353,7 +353,7 @@ def news_recommendations_hosted_model(spark: SparkSession, root: str) -> DataFra
     embedded get a null result (the model is not reachable offline).
     """
     history = users.users_history_frame(spark, root)
-    profiles = history.select(F.col("id").alias("user_id"), profile_query().alias("query")).checkpoint()
+    profiles = checkpointed(history.select(F.col("id").alias("user_id"), profile_query().alias("query")))
     items = recent(vectors(spark, root))
     query_vectors = profiles.select("query").distinct().join(hosted_query_vectors(spark, root), "query")
     hits = knn.knn_join(query_vectors, items, N_HITS, "query", "embedding")

@@ -16,7 +16,7 @@ from suiro.functions.text import profile_query
 from suiro.functions.timefn import ts_lit
 from suiro.operators import cdc
 from suiro.plans.common import AS_OF, POINT_IN_TIME
-from suiro.session import pin_utc, run_dir
+from suiro.session import checkpointed, pin_utc, run_dir
 from suiro.sources import tables
 
 CHANGE_COLUMNS = list(cdc.RAW_CHANGE_COLUMNS)
@@ -354,7 +354,8 @@ def users_scd_incremental(spark: SparkSession, root: str, batches: int = 8) -> D
     per_batch = max(1, -(-n_files // max(1, batches)))
     assigned = raw.join(
         files.select("source_file", ((F.col("_rank") - 1) / per_batch).cast("int").alias("_batch")), "source_file"
-    ).checkpoint()
+    )
+    assigned = checkpointed(assigned)
     applier = ChangeApplier(spark, run_dir(spark, "users_incremental"), AS_OF)
     n_batches = -(-n_files // per_batch)
     for batch_id in range(n_batches):

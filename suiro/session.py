@@ -59,3 +59,13 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; runs never share state by accident."""
     return f"{work_dir(spark)}/suiro/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """Cut ``df``'s lineage with a reliable checkpoint under the work folder.
+
+    Used where one derived table feeds several branches of a job, so it is
+    computed once and survives the loss of the executors that computed it.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint()
