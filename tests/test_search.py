@@ -142,3 +142,33 @@ def test_hits_json_form(spark, items):
     assert [h["id"] for h in parsed] == ["A", "B"]
     assert set(parsed[0]) == {"id", "title", "publishedAt", "distance"}
     assert parsed[0]["publishedAt"] == dt.datetime.fromtimestamp(NOW - DAY, dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
+
+
+def test_ivf_full_probe_is_exact_and_partial_probe_is_subset(spark):
+    rng = np.random.default_rng(11)
+    # Made-up vectors.
+    vecs = rng.normal(size=(120, 6)).astype(np.float32)
+    items = spark.createDataFrame([(f"i{i:03d}", v.tolist()) for i, v in enumerate(vecs)], "id string, embedding array<float>")
+    queries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(30, 6)))], "q int, v array<float>")
+    exact = {(r["q"], r["rank"], r["id"], round(r["distance"], 9)) for r in knn.knn_join(queries, items, 3, "q", "v").collect()}
+    full = knn.ivf_knn_join(queries, items, 3, "q", "v", clusters=11, nprobe=11).collect()
+    assert {(r["q"], r["rank"], r["id"], round(r["distance"], 9)) for r in full} == exact
+    partial = knn.ivf_knn_join(queries, items, 3, "q", "v", clusters=11, nprobe=2).collect()
+    by_id = {f"i{i:03d}": v.astype(np.float64) for i, v in enumerate(vecs)}
+    qv = {r["q"]: np.array(r["v"], dtype=np.float64) for r in queries.collect()}
+    for r in partial:
+        assert abs(r["distance"] - float(((qv[r["q"]] - by_id[r["id"]]) ** 2).sum())) < 1e-9
+
+
+def test_approx_knn_join_recall(spark, sf001):
+    approx = search.approx_knn_join(spark, sf001).collect()
+    exact = {(r["request_id"], r["id"]) for r in search.knn_join(spark, sf001).collect()}
+    got = {(r["request_id"], r["id"]) for r in approx}
+    assert len(got & exact) >= 0.9 * len(exact)
+    ranks = {}
+    for r in approx:
+        ranks.setdefault(r["request_id"], []).append((r["rank"], r["distance"], r["id"]))
+    for hits in ranks.values():
+        hits.sort()
+        assert [h[0] for h in hits] == list(range(1, len(hits) + 1))
+        assert [(h[1], h[2]) for h in hits] == sorted((h[1], h[2]) for h in hits)
