@@ -383,3 +383,26 @@ def land_change_batch(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF
     else:
         raise RuntimeError(f"drop {path} was written twice")
     return read_drops(spark, path, CHANGE_SCHEMA)
+
+
+def generate_user_changes(spark: SparkSession, root: str, seed: int = 20240331, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Simulated sign-ups, one per distinct user of the feed, landed as a CSV drop.
+
+    Lookups come from the landed tables: names and categories seen in the
+    change feed, places from ``locations``.  Returns the drop as read back.
+    """
+    from suiro.sources import generate
+    from suiro.sources.changes import CHANGE_SCHEMA, read_drops, write_drop
+
+    raw = changes_raw(spark, root)
+    last = generate.lookup_table(raw, "last_name")
+    first = None
+    for gender in generate.GENDERS:
+        names = generate.lookup_table(raw, "first_name", where=F.col("gender") == gender).withColumn("gender", F.lit(gender))
+        first = names if first is None else first.unionByName(names)
+    places = tables.scan(spark, root, "locations").select(F.col("location_index").alias("ordinal"), F.col("name").alias("location"))
+    categories = generate.lookup_table(raw, "news_category")
+    n = raw.where(F.col("id").isNotNull()).select("id").distinct().count()
+    rows = generate.generate_users(spark, n, last, first, places, categories, seed, as_of)
+    path = write_drop(rows, f"{run_dir(spark, 'users_generated')}/landing", as_of)
+    return read_drops(spark, path, CHANGE_SCHEMA)

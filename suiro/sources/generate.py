@@ -1,0 +1,120 @@
+"""Distributed generation of user sign-up changes.
+
+``generate_users`` makes ``n`` INSERT rows: a UUID, a gender, a first name
+from that gender's list, a last name, a location, a news category and an
+age from 18 to 60, all uniform.  Every draw is a hash of (seed, row id,
+field), so the output depends only on the seed and ``n``, never on how the
+rows are partitioned.  Draws pick from lookup tables by position
+(``lookup_by_position``), joined on an explicit ordinal.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from suiro.functions.text import trim_query
+
+# Days per month with February fixed at 28, so a drawn birth date is never 29 February.
+MONTH_DAYS = (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
+GENDERS = ("男性", "女性")
+MIN_AGE, MAX_AGE = 18, 60
+# Rows per lookup list, as in a "most popular names" table.
+LOOKUP_SIZE = 30
+
+
+def draw(seed: int, field: str, size: Column | int) -> Column:
+    """Uniform integer in ``[0, size)`` from a hash of (seed, row id, field)."""
+    h = F.xxhash64(F.lit(seed), F.col("_row"), F.lit(field))
+    return F.pmod(h, F.lit(2**31)) * (size if isinstance(size, Column) else F.lit(size)) / F.lit(2**31)
+
+
+def lookup_table(values: DataFrame, value_col: str, size: int = LOOKUP_SIZE, where: Column | None = None) -> DataFrame:
+    """``(ordinal, value)``: the ``size`` most frequent values, numbered from 0.
+
+    Values are trimmed of ASCII and ideographic spaces first.  A distributed
+    top-k picks the values (count descending, then text); only those ``size``
+    rows are numbered.
+    """
+    rows = values if where is None else values.where(where)
+    cleaned = rows.select(trim_query(F.col(value_col)).alias(value_col)).where(
+        F.col(value_col).isNotNull() & (F.col(value_col) != "")
+    )
+    top = cleaned.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), value_col).limit(size)
+    numbered = top.withColumn("ordinal", (F.row_number().over(Window.orderBy(F.desc("_n"), value_col)) - 1).cast("bigint"))
+    return numbered.select("ordinal", value_col)
+
+
+def lookup_by_position(df: DataFrame, table: DataFrame, index_col: str, value_col: str, group_col: str | None = None) -> DataFrame:
+    """Attach ``value_col`` of the row whose ordinal equals ``index_col`` (within ``group_col``)."""
+    keys = [group_col] if group_col else []
+    right = table.withColumnRenamed("ordinal", index_col)
+    return df.join(right, [*keys, index_col], "left").drop(index_col)
+
+
+def birth_date(seed: int, age: Column, as_of: dt.datetime) -> Column:
+    """Year ``as_of.year - age``; uniform month, then uniform day of that month."""
+    month = (F.floor(draw(seed, "birth_month", 12)) + 1).cast("int")
+    month_days = F.element_at(F.array(*[F.lit(d) for d in MONTH_DAYS]), month)
+    day = (F.floor(draw(seed, "birth_day", month_days)) + 1).cast("int")
+    return F.make_date(F.lit(as_of.year) - age, month, day)
+
+
+def uuid_text(seed: int) -> Column:
+    """A UUID-shaped id from the MD5 of (seed, row id)."""
+    h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("_row").cast("string")))
+    return F.concat_ws("-", h.substr(1, 8), h.substr(9, 4), h.substr(13, 4), h.substr(17, 4), h.substr(21, 12))
+
+
+def generate_users(
+    spark: SparkSession,
+    n: int,
+    last_names: DataFrame,
+    first_names: DataFrame,
+    locations: DataFrame,
+    categories: DataFrame,
+    seed: int,
+    as_of: dt.datetime,
+) -> DataFrame:
+    """``n`` INSERT change rows as text, like one run of the sign-up simulator.
+
+    ``first_names`` is ``(gender, ordinal, first_name)`` (one list per
+    gender); the other lookups are ``(ordinal, value)`` tables from
+    :func:`lookup_table`.
+    """
+    sizes = {
+        "last": last_names.count(),
+        "location": locations.count(),
+        "category": categories.count(),
+    }
+    first_sizes = first_names.groupBy("gender").agg(F.count(F.lit(1)).alias("_first_n"))
+    age = (F.floor(draw(seed, "age", MAX_AGE - MIN_AGE + 1)) + MIN_AGE).cast("int")
+    rows = spark.range(n).withColumnRenamed("id", "_row").select(
+        "_row",
+        F.element_at(F.array(*[F.lit(g) for g in GENDERS]), (F.floor(draw(seed, "gender", 2)) + 1).cast("int")).alias("gender"),
+        F.floor(draw(seed, "last_name", sizes["last"])).cast("bigint").alias("_last"),
+        F.floor(draw(seed, "location", sizes["location"])).cast("bigint").alias("_location"),
+        F.floor(draw(seed, "category", sizes["category"])).cast("bigint").alias("_category"),
+        age.alias("_age"),
+    )
+    rows = rows.join(first_sizes, "gender", "left").withColumn(
+        "_first", F.floor(draw(seed, "first_name", F.coalesce(F.col("_first_n"), F.lit(0)))).cast("bigint")
+    )
+    rows = lookup_by_position(rows, last_names, "_last", "last_name")
+    rows = lookup_by_position(rows, first_names, "_first", "first_name", "gender")
+    rows = lookup_by_position(rows, locations, "_location", "location")
+    rows = lookup_by_position(rows, categories, "_category", "news_category")
+    stamp = as_of.strftime("%Y-%m-%dT%H:%M:%S.%f")
+    return rows.select(
+        F.lit("INSERT").alias("change_type"),
+        uuid_text(seed).alias("id"),
+        F.lit(stamp).alias("timestamp"),
+        birth_date(seed, F.col("_age"), as_of).cast("string").alias("date_of_birth"),
+        "gender",
+        "last_name",
+        "first_name",
+        "location",
+        "news_category",
+    )

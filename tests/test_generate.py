@@ -1,0 +1,44 @@
+"""The distributed sign-up generator."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from suiro.sources import generate
+
+AS_OF = dt.datetime(2024, 3, 31, 18)
+
+
+def lookups(spark):
+    # Made-up lookup values for the test.
+    last = spark.createDataFrame([(i, f"姓{i}") for i in range(5)], "ordinal bigint, last_name string")
+    first = spark.createDataFrame(
+        [(g, i, f"{g}名{i}") for g in generate.GENDERS for i in range(3)], "gender string, ordinal bigint, first_name string"
+    )
+    places = spark.createDataFrame([(i, f"場所{i}") for i in range(4)], "ordinal bigint, location string")
+    cats = spark.createDataFrame([(i, f"分野{i}") for i in range(6)], "ordinal bigint, news_category string")
+    return last, first, places, cats
+
+
+def test_generator_is_deterministic_and_valid(spark):
+    rows = generate.generate_users(spark, 2000, *lookups(spark), seed=7, as_of=AS_OF)
+    again = generate.generate_users(spark, 2000, *lookups(spark), seed=7, as_of=AS_OF).repartition(13)
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, again.collect()))
+    out = rows.withColumn("dob", F.col("date_of_birth").cast("date")).collect()
+    assert len({r["id"] for r in out}) == 2000
+    for r in out:
+        age = AS_OF.year - r["dob"].year
+        assert 18 <= age <= 60
+        assert (r["dob"].month, r["dob"].day) != (2, 29)
+        assert r["first_name"].startswith(r["gender"])
+        assert None not in (r["last_name"], r["location"], r["news_category"])
+    assert {r["change_type"] for r in out} == {"INSERT"}
+
+
+def test_popular_lookup_trims_and_ranks(spark):
+    # Made-up names, some padded with ASCII or ideographic spaces.
+    df = spark.createDataFrame([(" 太郎",), ("太郎　",), ("花子",), (None,), ("",)], "n string")
+    got = [(r["ordinal"], r["n"]) for r in generate.lookup_table(df, "n", size=30).orderBy("ordinal").collect()]
+    assert got == [(0, "太郎"), (1, "花子")]
