@@ -375,3 +375,11 @@ def news_recommendations_hosted_model(spark: SparkSession, root: str) -> DataFra
     embedded = query_vectors.select("query").join(hits_as_json(hits, items, "query"), "query", "left")
     results = embedded.select("query", F.coalesce("result", F.lit("[]")).alias("result"))
     return profiles.join(results, "query", "left").select("user_id", "query", "result")
+
+APPROX_TITLE_TOPK_SQL = """
+WITH elements AS (
+  SELECT unnest(json_extract(result, '$[*]')) AS e
+  FROM recommendation_log WHERE json_valid(result) AND json_type(result) = 'ARRAY'),
+titles AS (SELECT json_extract_string(e, '$.title') AS title FROM elements WHERE json_type(e) = 'OBJECT')
+SELECT title, count(*) AS estimate FROM titles WHERE title IS NOT NULL
+GROUP BY title ORDER BY estimate DESC, title LIMIT 100"""

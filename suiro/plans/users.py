@@ -406,3 +406,20 @@ def generate_user_changes(spark: SparkSession, root: str, seed: int = 20240331,
     rows = generate.generate_users(spark, n, last, first, places, categories, seed, as_of)
     path = write_drop(rows, f"{run_dir(spark, 'users_generated')}/landing", as_of)
     return read_drops(spark, path, CHANGE_SCHEMA)
+
+USERS_CDC_ANONYMIZED_SQL = (
+    "WITH " + CLEAN_CHANGES_CTE + """
+SELECT change_type, id, timestamp, CAST(floor((2024 - year(date_of_birth)) / 10) * 10 AS BIGINT) AS generations,
+       gender, location, news_category
+FROM clean"""
+)
+
+CHANGE_QUARANTINE_SQL = r"""
+SELECT *, CASE
+    WHEN change_type IS NULL OR change_type NOT IN ('INSERT', 'UPDATE', 'DELETE') THEN 'bad_change_type'
+    WHEN id IS NULL THEN 'null_id'
+    ELSE 'bad_timestamp' END AS reason
+FROM user_changes
+WHERE change_type IS NULL OR change_type NOT IN ('INSERT', 'UPDATE', 'DELETE') OR id IS NULL
+   OR NOT coalesce(regexp_matches(timestamp, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$'), false)
+   OR try_cast(replace(timestamp, 'T', ' ') AS TIMESTAMP) IS NULL"""

@@ -390,3 +390,45 @@ UNION ALL
 SELECT s.timestamp, s.location, s.temperature_2m, s.rain, 'inserted'
 FROM latest s ANTI JOIN weather_hourly w ON s.timestamp = w.timestamp AND s.location = w.location"""
 )
+
+FORECAST_RESPONSE_QUALITY_SQL = """
+WITH responses AS (SELECT DISTINCT ON (fetched_at, location_index) * FROM forecast_responses),
+checked AS (
+  SELECT CASE WHEN time_end > time THEN CAST(ceil((time_end - time) / interval) AS BIGINT) ELSE 0 END AS n,
+         CASE WHEN time_end <= time THEN 'empty_axis'
+              WHEN l.name IS NULL THEN 'unknown_location'
+              WHEN len(temperature_2m) <> CAST(ceil((time_end - time) / interval) AS BIGINT)
+                OR len(rain) <> CAST(ceil((time_end - time) / interval) AS BIGINT) THEN 'length_mismatch'
+              ELSE 'ok' END AS verdict
+  FROM responses r LEFT JOIN locations l USING (location_index))
+SELECT verdict, count(*) AS responses, sum(n) AS hours FROM checked GROUP BY verdict"""
+
+WEATHER_MERGE_ANY_SQL = (
+    "WITH "
+    + UNPACK_FORECAST_SERIES_CTE
+    + """,
+latest AS (SELECT DISTINCT ON (timestamp, location) * FROM unpacked ORDER BY timestamp, location, fetched_at DESC),
+matched AS (
+  SELECT w.timestamp, w.location, w.temperature_2m AS t0, w.rain AS r0, s.temperature_2m AS t1, s.rain AS r1,
+         s.location IS NOT NULL AS hit
+  FROM weather_hourly w LEFT JOIN latest s ON s.timestamp = w.timestamp AND s.location = w.location
+)
+SELECT timestamp, location,
+       CASE WHEN upd THEN t1 ELSE t0 END AS temperature_2m,
+       CASE WHEN upd THEN r1 ELSE r0 END AS rain,
+       CASE WHEN upd THEN 'updated' ELSE 'unchanged' END AS action
+FROM (SELECT *, hit AND (t0 IS DISTINCT FROM t1 OR r0 IS DISTINCT FROM r1) AS upd FROM matched)
+UNION ALL
+SELECT s.timestamp, s.location, s.temperature_2m, s.rain, 'inserted'
+FROM latest s ANTI JOIN weather_hourly w ON s.timestamp = w.timestamp AND s.location = w.location"""
+)
+
+WEATHER_MERGE_METRICS_SQL = (
+    "WITH merged AS ("
+    + WEATHER_MERGE_UPSERT_SQL
+    + """)
+SELECT count(*) FILTER (WHERE action = 'inserted') AS num_inserted_rows,
+       count(*) FILTER (WHERE action = 'updated') AS num_updated_rows,
+       count(*) FILTER (WHERE action <> 'unchanged') AS num_affected_rows
+FROM merged"""
+)
