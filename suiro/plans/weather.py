@@ -336,8 +336,8 @@ WEATHER_DATA_GAPS_SQL = """
 WITH days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY) AS r(d)),
 locs AS (SELECT DISTINCT location FROM weather_hourly),
 present AS (
-  SELECT location, CAST(timestamp AS DATE) AS day, count(DISTINCT timestamp) AS n
-  FROM weather_hourly WHERE date_trunc('hour', timestamp) = timestamp GROUP BY 1, 2)
+  SELECT location, CAST(timezone('UTC', timestamp) AS DATE) AS day, count(DISTINCT timestamp) AS n
+  FROM weather_hourly WHERE date_trunc('hour', timezone('UTC', timestamp)) = timezone('UTC', timestamp) GROUP BY 1, 2)
 SELECT l.location, d.day, CAST(24 - coalesce(p.n, 0) AS INTEGER) AS missing_hours
 FROM locs l CROSS JOIN days d LEFT JOIN present p ON p.location = l.location AND p.day = d.day
 WHERE 24 - coalesce(p.n, 0) > 0"""
