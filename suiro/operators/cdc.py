@@ -300,17 +300,20 @@ def population_by_boundary(
     """
     from suiro.functions.timefn import epoch_seconds
 
-    t0 = epoch_seconds(first_boundary)
+    t0 = epoch_seconds(first_boundary) * 1_000_000
+    step = step_seconds * 1_000_000
+    # Microsecond instants: a change a fraction of a second after a boundary
+    # belongs to the next one.
     events = history.select(
         F.col(group_col),
         F.explode(
             F.array(
-                F.struct(F.unix_seconds("__START_AT").alias("t"), F.lit(1).alias("d")),
-                F.struct(F.unix_seconds("__END_AT").alias("t"), F.lit(-1).alias("d")),
+                F.struct(F.unix_micros("__START_AT").alias("t"), F.lit(1).alias("d")),
+                F.struct(F.unix_micros("__END_AT").alias("t"), F.lit(-1).alias("d")),
             )
         ).alias("e"),
     ).where(F.col("e.t").isNotNull())
-    idx = F.greatest(F.lit(0), F.ceil((F.col("e.t") - F.lit(t0)) / F.lit(step_seconds))).cast("int")
+    idx = F.greatest(F.lit(0), F.ceil((F.col("e.t") - F.lit(t0)) / F.lit(step))).cast("int")
     per_step = (
         events.withColumn("_i", idx)
         .where(F.col("_i") < n_boundaries)

@@ -139,3 +139,19 @@ def test_small_batch_rewrites_only_its_bucket(spark, feed):
         assert len(changed) == 1, table
     current = {r["id"]: r["location"] for r in applier.table("users").collect()}
     assert current["a"] == "W" and current["c"] == "Y"
+
+
+def test_population_counts_sub_second_after_boundary(spark):
+    # Made-up versions around the 2024-01-02 00:00 UTC boundary.
+    hist = spark.createDataFrame(
+        [
+            ("p", dt.datetime(2024, 1, 2, 0, 0, 0), None, "X"),
+            ("q", dt.datetime(2024, 1, 2, 0, 0, 0, 500_000), None, "X"),
+            ("r", dt.datetime(2024, 1, 1, 12), dt.datetime(2024, 1, 2, 0, 0, 0, 1), "X"),
+            ("s", dt.datetime(2024, 1, 1, 12), dt.datetime(2024, 1, 2, 0, 0, 0), "X"),
+        ],
+        "id string, __START_AT timestamp, __END_AT timestamp, location string",
+    )
+    pop = cdc.population_by_boundary(hist, "location", dt.datetime(2024, 1, 2), 2)
+    got = {r["_boundary_index"]: r["count"] for r in pop.collect()}
+    assert got == {0: 2, 1: 2}
