@@ -43,17 +43,22 @@ def sf001(data_dir) -> str:
     return f"{data_dir}/sf0.01"
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duckdb_views(root: str):
+    """A DuckDB connection with every landed table of ``root`` as a view."""
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf001):
+    return duckdb_views(sf001)
+
+
 def normalize(value, digits: int = 9):
     """Comparable form of a value from Spark or DuckDB."""
     if value is None:
