@@ -207,6 +207,33 @@ def forecast_revisions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def forecast_error_by_lead(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast accuracy by lead time: mean absolute temperature error per location.
+
+    Every unpacked forecast row is compared with the stored hour of the same
+    (timestamp, location); ``lead_hours`` is how many whole hours before the
+    hour the forecast was fetched (negative for hours already past).  Stored
+    duplicates are averaged first, so each hour has one reference value;
+    pairs with a null on either side are left out.
+    """
+    rows = unpack_forecast_series(spark, root).where(F.col("temperature_2m").isNotNull())
+    stored = (
+        weather_table(spark, root)
+        .select("timestamp", "location", forecasts.nan_to_null(F.col("temperature_2m")).alias("_t"))
+        .groupBy("timestamp", "location")
+        .agg(F.avg("_t").alias("_observed"))
+        .where(F.col("_observed").isNotNull())
+    )
+    lead = F.floor((F.unix_seconds("timestamp") - F.unix_seconds("fetched_at")) / F.lit(3600)).cast("int")
+    paired = rows.join(stored, ["timestamp", "location"]).withColumn("lead_hours", lead)
+    err = F.abs(F.col("temperature_2m").cast("double") - F.col("_observed"))
+    return paired.groupBy("location", "lead_hours").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.round(F.avg(err), 4).alias("mean_abs_error"),
+        F.round(F.max(err), 4).alias("max_abs_error"),
+    )
+
+
 def latest_forecasts(rows: DataFrame) -> DataFrame:
     """Per (timestamp, location) the row of the latest run."""
     return merge.first_per_key(
@@ -432,3 +459,21 @@ SELECT count(*) FILTER (WHERE action = 'inserted') AS num_inserted_rows,
        count(*) FILTER (WHERE action <> 'unchanged') AS num_affected_rows
 FROM merged"""
 )
+
+FORECAST_ERROR_BY_LEAD_SQL = (
+    "WITH "
+    + UNPACK_FORECAST_SERIES_CTE
+    + """,
+stored AS (
+  SELECT timestamp, location, avg(CASE WHEN isnan(temperature_2m) THEN NULL ELSE temperature_2m END) AS observed
+  FROM weather_hourly GROUP BY timestamp, location),
+paired AS (
+  SELECT u.location, CAST(floor((epoch(u.timestamp) - epoch(u.fetched_at)) / 3600) AS INTEGER) AS lead_hours,
+         abs(CAST(u.temperature_2m AS DOUBLE) - s.observed) AS err
+  FROM unpacked u JOIN stored s ON s.timestamp = u.timestamp AND s.location = u.location
+  WHERE u.temperature_2m IS NOT NULL AND s.observed IS NOT NULL)
+SELECT location, lead_hours, count(*) AS forecasts,
+       round(CAST(CAST(avg(err) AS VARCHAR) AS DECIMAL(38, 18)), 4)::DOUBLE AS mean_abs_error,
+       round(CAST(CAST(max(err) AS VARCHAR) AS DECIMAL(38, 18)), 4)::DOUBLE AS max_abs_error
+FROM paired GROUP BY location, lead_hours"""
+)
