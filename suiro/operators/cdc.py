@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from suiro.functions.timefn import age_band, parse_iso_date, parse_utc_timestamp
-from suiro.operators.quality import expect_or_drop, passes, rule_metrics
+from suiro.operators.quality import expect_or_drop, passes, quarantine, rule_metrics
 
 CHANGE_TYPES = ("INSERT", "UPDATE", "DELETE")
 RAW_CHANGE_COLUMNS = (
@@ -100,14 +100,21 @@ def change_metrics(raw: DataFrame) -> DataFrame:
     return rule_metrics(raw, clean_rules())
 
 
+def quarantine_rules() -> list[tuple[str, Column]]:
+    """Why a change row cannot be applied, in the order the reasons are given."""
+    return [
+        ("bad_change_type", valid_change_type()),
+        ("null_id", F.col("id").isNotNull()),
+        ("bad_timestamp", parse_utc_timestamp("timestamp").isNotNull()),
+    ]
+
+
 def change_quarantine(raw: DataFrame) -> DataFrame:
-    """Raw change rows that cannot be applied, with the first failing reason."""
-    reason = (
-        F.when(~passes(valid_change_type()), F.lit("bad_change_type"))
-        .when(F.col("id").isNull(), F.lit("null_id"))
-        .when(parse_utc_timestamp("timestamp").isNull(), F.lit("bad_timestamp"))
-    )
-    return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    """Raw change rows that cannot be applied, with the first failing reason.
+
+    An unparsable birth date alone does not quarantine a row.
+    """
+    return quarantine(raw, quarantine_rules(), "reason")
 
 
 def anonymize(clean: DataFrame, as_of: dt.datetime) -> DataFrame:
