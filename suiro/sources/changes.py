@@ -1,7 +1,7 @@
 """Landed change-feed CSV files: writing drops and reading them back.
 
 A drop is a folder named by its landing time (``yyyyMMddHHmmss``) holding
-CSV files with a header.  Every field is text.  The CSV dialect quotes with
+CSV files with a header; the folder name is the drop's ``source_file``.  Every field is text.  The CSV dialect quotes with
 ``"`` and doubles embedded quotes, keeps leading and trailing spaces, and
 allows line breaks inside quoted fields, so any text survives a round trip
 (an empty string reads back as null).
@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from suiro.operators.cdc import RAW_CHANGE_COLUMNS
@@ -53,13 +54,21 @@ def read_drops(spark: SparkSession, path: str, schema: StructType = CHANGE_SCHEM
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
-def stream_drops(spark: SparkSession, landing_dir: str, schema: StructType = LANDED_SCHEMA, max_files: int | None = None) -> DataFrame:
-    """Landed CSV files as a stream; each file is read once per checkpoint.
+def drop_of_file(path: Column) -> Column:
+    """The drop a landed file belongs to: its folder name, without a
+    ``source_file=`` prefix (folders written by partitioning on that column)."""
+    folder = F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1)
+    return F.regexp_replace(folder, r"^source_file=", "")
 
-    With ``source_file`` in ``schema``, drops laid out as
-    ``source_file=<name>/`` folders fill it from the folder name.
+
+def stream_drops(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
+    """Landed CSV files under ``landing_dir`` (any depth) as a stream.
+
+    Every file is read once per checkpoint with the declared all-text
+    schema; ``source_file`` is the drop (folder) the file landed in.
     """
-    reader = spark.readStream.schema(schema).options(**CSV_OPTIONS)
+    reader = spark.readStream.schema(CHANGE_SCHEMA).options(**CSV_OPTIONS).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.csv(landing_dir)
+    stream = reader.csv(landing_dir)
+    return stream.select(*RAW_CHANGE_COLUMNS, drop_of_file(F.col("_metadata.file_path")).alias("source_file"))

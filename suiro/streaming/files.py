@@ -13,7 +13,7 @@ def ingest_change_files(spark: SparkSession, landing_dir: str, raw_path: str, ch
     The checkpoint records which files were read, so a rerun appends only
     files that landed since, and a restart after a stop resumes there.
     """
-    stream = stream_drops(spark, landing_dir, LANDED_SCHEMA)
+    stream = stream_drops(spark, landing_dir)
     query = (
         stream.writeStream.format("parquet")
         .option("path", raw_path)
