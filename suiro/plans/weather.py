@@ -2,7 +2,7 @@
 
 The stored table has one row per (timestamp, location) hour.  Reports date
 rows by their Tokyo calendar day; the report day itself is, by default,
-the UTC date of ``as_of`` (how the original report computed "today"), or
+the UTC date of ``as_of`` (how existing reports compute "today"), or
 Tokyo's date with ``day='local'``.
 """
 

@@ -88,7 +88,7 @@ def test_related_excludes_self(spark):
     assert neighbours["y"] == ["x1", "x2", "x3"]
 
 
-def reference_embedding(text):
+def bigram_vector_by_hand(text):
     if text is None or len(text) < 2:
         return None
     counts = [0] * 64
@@ -104,7 +104,7 @@ def test_bigram_embedding_matches_reference(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {r["t"]: r["e"] for r in with_bigram_embedding(df, "t", "e").collect()}
     for t in texts:
-        want = reference_embedding(t)
+        want = bigram_vector_by_hand(t)
         if want is None:
             assert got[t] is None
         else:
