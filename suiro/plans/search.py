@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from suiro.functions.embed import with_bigram_embedding
-from suiro.functions.jsonfn import document_titles, hit_titles, hits_to_json
+from suiro.functions.jsonfn import document_titles, hit_titles, hits_to_json, result_ids
 from suiro.functions.text import profile_query, trim_query
 from suiro.functions.timefn import epoch_seconds, epoch_to_iso as iso_text
 from suiro.operators import cdc, knn
@@ -220,6 +220,28 @@ def approx_title_topk(spark: SparkSession, root: str, k: int = 100) -> DataFrame
     return counts.orderBy(F.desc("estimate"), F.asc("title")).limit(k)
 
 
+def recommendation_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How often a user's recommended articles change between stored runs.
+
+    Per user, results that parse (either stored shape) are ordered by
+    ``created_at``; a change is a run whose set of article ids differs from
+    the previous run's.  Rows without a user are left out.  Each window
+    holds one user's runs only.
+    """
+    log = tables.scan(spark, root, "recommendation_log", ["user_id", "result", "created_at"])
+    runs = log.where(F.col("user_id").isNotNull()).select(
+        "user_id", "created_at", "result", result_ids("result").alias("_ids")
+    ).where(F.col("_ids").isNotNull())
+    w = Window.partitionBy("user_id").orderBy("created_at", "result")
+    with_prev = runs.withColumn("_prev", F.lag("_ids").over(w))
+    return with_prev.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("_ids"))).cast("bigint").alias("changes"),
+        F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"),
+    )
+
+
 # ------------------------------------------------------- recommendations
 
 
@@ -383,3 +405,21 @@ WITH elements AS (
 titles AS (SELECT json_extract_string(e, '$.title') AS title FROM elements WHERE json_type(e) = 'OBJECT')
 SELECT title, count(*) AS estimate FROM titles WHERE title IS NOT NULL
 GROUP BY title ORDER BY estimate DESC, title LIMIT 100"""
+
+RECOMMENDATION_DRIFT_SQL = """
+WITH parsed AS (
+  SELECT user_id, created_at, result,
+         CASE WHEN json_valid(result) AND json_type(result) = 'ARRAY' THEN
+                list_sort(list_filter(list_transform(
+                  list_filter(json_extract(result, '$[*]'), lambda e: json_type(e) = 'OBJECT'),
+                  lambda e: json_extract_string(e, '$.id')), lambda i: i IS NOT NULL))
+              WHEN json_valid(result) AND json_type(result) = 'OBJECT' AND json_type(result, '$.ids') = 'ARRAY' THEN
+                list_sort(list_filter(flatten(CAST(json_extract(result, '$.ids') AS VARCHAR[][])), lambda i: i IS NOT NULL))
+         END AS ids
+  FROM recommendation_log WHERE user_id IS NOT NULL),
+ordered AS (
+  SELECT *, lag(ids) OVER (PARTITION BY user_id ORDER BY created_at, result) AS prev
+  FROM parsed WHERE ids IS NOT NULL)
+SELECT user_id, count(*) AS runs, count(*) FILTER (WHERE prev IS NOT NULL AND prev <> ids) AS changes,
+       min(created_at) AS first_at, max(created_at) AS last_at
+FROM ordered GROUP BY user_id"""
