@@ -18,7 +18,7 @@ from suiro.functions.timefn import local_date, local_day_bounds, report_day, ts_
 from suiro.operators import cdc, merge
 from suiro.plans import users
 from suiro.plans.common import AS_OF, REPORT_TZ
-from suiro.session import pin_utc, run_dir
+from suiro.session import checkpointed, pin_utc, run_dir
 from suiro.sources import forecasts, tables
 
 WEATHER_SCHEMA = StructType(
@@ -269,7 +269,9 @@ def weather_ingest_merge(spark: SparkSession, root: str) -> DataFrame:
     target = weather_table(spark, root)
     stored = tables.ensure_table(spark, f"{base}/weather_v0", WEATHER_SCHEMA).unionByName(target)
     checked = checked_responses(spark, root)
-    folded = merge.fold_upserts(stored, forecasts.unpack(checked), KEYS, VALUES, run="fetched_at", changed="all")
+    folded = checkpointed(
+        merge.fold_upserts(stored, forecasts.unpack(checked), KEYS, VALUES, run="fetched_at", changed="all")
+    )
     runs = merge.fold_run_counts(folded)
     rejected = (
         checked.where(F.col("verdict") != "ok")
