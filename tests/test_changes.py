@@ -19,7 +19,8 @@ def change(ct, key, seq, location, source_file="f1"):
     return (ct, key, ts, "1994-12-31", "女性", "姓", "名", location, "科学", source_file)
 
 
-# Each batch: (change_type, id, sequence day, location).  Batch 2 arrives late.
+# Made-up change feed.  Each batch: (change_type, id, sequence day, location).
+# Batch 2 arrives late.
 BATCH_1 = [
     ("INSERT", "a", 1, "X"), ("UPDATE", "a", 3, "Z"),
     ("INSERT", "b", 1, "X"), ("DELETE", "b", 4, None),
@@ -109,6 +110,7 @@ def test_bucketed_next_matches_plain_lead(spark):
 
 
 def test_quality_rules_and_quarantine(spark):
+    # Made-up rows, one per quality rule outcome.
     rows = [
         ("INSERT", "a", "2024-01-01T00:00:00", "1990-01-01"),
         (" UPDATE", "a", "2024-01-01T00:00:00", "1990-01-01"),

@@ -61,6 +61,7 @@ def test_trim_query(spark):
 
 
 def test_time_axis_and_lengths(spark):
+    # Made-up forecast responses, one per verdict.
     locations = spark.createDataFrame([(0, "L")], "location_index bigint, name string")
     responses = spark.createDataFrame(
         [
@@ -83,6 +84,7 @@ def test_time_axis_and_lengths(spark):
 
 
 def test_headline_parsing_and_quality(spark):
+    # Made-up headline responses: a good one, an error, an empty list, a cut-off body.
     bodies = [
         (1, '{"status":"ok","articles":[{"source":{"id":null,"name":"n"},"title":"t","url":"u"},{"title":"t2"}]}'),
         (2, '{"status":"error","code":"rateLimited"}'),

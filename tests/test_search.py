@@ -24,6 +24,7 @@ NOW = int(AS_OF.replace(tzinfo=dt.timezone.utc).timestamp())
 
 @pytest.fixture(scope="module")
 def items(spark):
+    # Made-up collection around a query at (1, 0).
     rows = [
         ("A", "a", NOW - 1 * DAY, [1.0, 0.0], 1),
         ("B", "b", NOW - 1 * DAY, [0.0, 1.0], 1),
