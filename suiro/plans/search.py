@@ -245,14 +245,17 @@ def recommendation_drift(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------- recommendations
 
 
-def recommend(queries: DataFrame, query_col: str, items: DataFrame, n: int = N_HITS) -> DataFrame:
+def recommend(
+    queries: DataFrame, query_col: str, items: DataFrame, n: int = N_HITS, embed=with_bigram_embedding
+) -> DataFrame:
     """``(query_col, result)`` for each distinct query text.
 
-    Query texts and item titles are embedded with the bigram embedder; the
-    result is the JSON of the ``n`` nearest items (null without a vector).
+    Query texts and item titles are embedded with ``embed`` (a function
+    ``(df, text_col, out_col) -> df``; the hashed-bigram embedder by default);
+    the result is the JSON of the ``n`` nearest items (null without a vector).
     """
-    distinct = with_bigram_embedding(queries.select(query_col).distinct(), query_col, "_v")
-    embedded_items = with_bigram_embedding(items.select("id", "title", "published_at"), "title")
+    distinct = embed(queries.select(query_col).distinct(), query_col, "_v")
+    embedded_items = embed(items.select("id", "title", "published_at"), "title", "embedding")
     hits = knn.knn_join(distinct.where(F.col(query_col).isNotNull()), embedded_items, n, query_col, "_v")
     results = hits_as_json(hits, embedded_items, query_col)
     return distinct.join(results, query_col, "left").select(
