@@ -317,7 +317,18 @@ FROM history"""
 # ------------------------------------------------------------------ incremental
 
 
-def refresh_from_landing(spark: SparkSession, landing_dir: str, base: str, as_of: dt.datetime = AS_OF):
+ROWS_PER_STATE_BUCKET = 1_000_000
+MAX_STATE_BUCKETS = 4096
+
+
+def state_buckets(change_rows: int) -> int:
+    """Key buckets for incremental state: about a million change rows each."""
+    return max(1, min(MAX_STATE_BUCKETS, -(-change_rows // ROWS_PER_STATE_BUCKET)))
+
+
+def refresh_from_landing(
+    spark: SparkSession, landing_dir: str, base: str, as_of: dt.datetime = AS_OF, buckets: int = 64
+):
     """One refresh run: new landed files -> raw -> clean, SCD1 and SCD2 tables.
 
     Every stage keeps its own checkpoint under ``base``, so calling this
@@ -331,7 +342,7 @@ def refresh_from_landing(spark: SparkSession, landing_dir: str, base: str, as_of
     pin_utc(spark)
     raw_path = f"{base}/users_cdc_raw"
     ingest_change_files(spark, landing_dir, raw_path, f"{base}/_checkpoints/users_cdc_raw")
-    applier = ChangeApplier(spark, f"{base}/state", as_of)
+    applier = ChangeApplier(spark, f"{base}/state", as_of, buckets=buckets)
     apply_raw_stream(spark, raw_path, f"{base}/_checkpoints/apply_changes", applier.apply)
     return applier
 
@@ -351,12 +362,13 @@ def users_scd_incremental(spark: SparkSession, root: str, batches: int = 8) -> D
     raw = changes_raw(spark, root)
     files = global_row_number(raw.select("source_file").distinct(), [F.col("source_file")], "_rank")
     n_files = files.count()
+    buckets = state_buckets(raw.count())
     per_batch = max(1, -(-n_files // max(1, batches)))
     assigned = raw.join(
         files.select("source_file", ((F.col("_rank") - 1) / per_batch).cast("int").alias("_batch")), "source_file"
     )
     assigned = checkpointed(assigned)
-    applier = ChangeApplier(spark, run_dir(spark, "users_incremental"), AS_OF)
+    applier = ChangeApplier(spark, run_dir(spark, "users_incremental"), AS_OF, buckets=buckets)
     n_batches = -(-n_files // per_batch)
     for batch_id in range(n_batches):
         applier.apply(assigned.where(F.col("_batch") == batch_id).drop("_batch"), batch_id)
