@@ -430,7 +430,7 @@ checked AS (
                 OR len(rain) <> CAST(ceil((time_end - time) / interval) AS BIGINT) THEN 'length_mismatch'
               ELSE 'ok' END AS verdict
   FROM responses r LEFT JOIN locations l USING (location_index))
-SELECT verdict, count(*) AS responses, sum(n) AS hours FROM checked GROUP BY verdict"""
+SELECT verdict, count(*) AS responses, CAST(sum(n) AS BIGINT) AS hours FROM checked GROUP BY verdict"""
 
 WEATHER_MERGE_ANY_SQL = (
     "WITH "
