@@ -77,8 +77,3 @@ def unpack(checked: DataFrame, values: tuple[str, ...] = VALUE_COLUMNS) -> DataF
     return ok.select("fetched_at", "location", F.inline(steps)).select(
         "fetched_at", "timestamp", "location", *values
     )
-
-
-def unpack_responses(responses: DataFrame, locations: DataFrame) -> DataFrame:
-    """Validate and unpack in one go."""
-    return unpack(with_verdict(responses, locations))
