@@ -21,10 +21,6 @@ def scan(spark: SparkSession, root: str, name: str, columns: Sequence[str] | Non
     return df.select(*columns) if columns else df
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
