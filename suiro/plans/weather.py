@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import FloatType, LongType, StringType, StructField, StructType, TimestampType
 
 from suiro.functions.timefn import local_date, local_day_bounds, report_day, ts_lit
 from suiro.operators import cdc, merge
@@ -258,19 +258,28 @@ def weather_merge_metrics(spark: SparkSession, root: str) -> DataFrame:
     return tables.overwrite(counts, f"{run_dir(spark, 'weather')}/weather_merge_metrics")
 
 
-def weather_ingest_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every usable forecast response, run by run, into the weather table.
+APPLIED_SCHEMA = StructType(
+    [StructField("fetched_at", TimestampType()), StructField("location_index", LongType())]
+)
+
 
-    Creates the table when absent, counts rejected responses per run,
-    records inserted and updated rows per run, and writes the merged table
-    to a new folder (a table is never rewritten while it is read).
+def ingest_forecasts(
+    spark: SparkSession, base: str, target: DataFrame, responses: DataFrame, locations: DataFrame, run_name: str
+) -> DataFrame:
+    """Merge forecast responses not applied before into ``target``, run by run.
+
+    The keys of applied responses are kept in ``{base}/applied_responses``;
+    responses found there are skipped, so re-applying the same responses
+    (a replay, or a response landed twice) changes nothing.  Rejected
+    responses are counted per run, inserted and updated rows are recorded
+    per run, and the merged table is written to ``{base}/{run_name}``.
     """
-    base = run_dir(spark, "weather")
-    target = weather_table(spark, root)
-    stored = tables.ensure_table(spark, f"{base}/weather_v0", WEATHER_SCHEMA).unionByName(target)
-    checked = checked_responses(spark, root)
+    applied_path = f"{base}/applied_responses"
+    applied = tables.ensure_table(spark, applied_path, APPLIED_SCHEMA)
+    fresh = checkpointed(forecasts.distinct_responses(responses).join(applied, ["fetched_at", "location_index"], "left_anti"))
+    checked = forecasts.with_verdict(fresh, locations)
     folded = checkpointed(
-        merge.fold_upserts(stored, forecasts.unpack(checked), KEYS, VALUES, run="fetched_at", changed="all")
+        merge.fold_upserts(target, forecasts.unpack(checked), KEYS, VALUES, run="fetched_at", changed="all")
     )
     runs = merge.fold_run_counts(folded)
     rejected = (
@@ -278,8 +287,24 @@ def weather_ingest_merge(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(F.col("fetched_at").alias("run"))
         .agg(F.count(F.lit(1)).alias("rejected_responses"))
     )
-    tables.overwrite(runs.join(rejected, "run", "full").na.fill(0), f"{base}/weather_merge_runs")
-    return tables.overwrite(folded.select(*KEYS, *VALUES), f"{base}/weather")
+    tables.overwrite(runs.join(rejected, "run", "full").na.fill(0), f"{base}/{run_name}_runs")
+    merged = tables.overwrite(folded.select(*KEYS, *VALUES), f"{base}/{run_name}")
+    tables.append(fresh.select("fetched_at", "location_index"), applied_path)
+    return merged
+
+
+def weather_ingest_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every usable forecast response, run by run, into the weather table.
+
+    Creates the table when absent (declared schema), skips responses
+    already applied, counts rejected responses per run, records inserted
+    and updated rows per run, and writes the merged table to a new folder
+    (a table is never rewritten while it is read).
+    """
+    base = run_dir(spark, "weather")
+    target = tables.ensure_table(spark, f"{base}/weather_v0", WEATHER_SCHEMA).unionByName(weather_table(spark, root))
+    responses = tables.scan(spark, root, "forecast_responses")
+    return ingest_forecasts(spark, base, target, responses, tables.scan(spark, root, "locations"), "weather")
 
 
 def seed_locations(spark: SparkSession, root: str) -> DataFrame:
