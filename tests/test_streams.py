@@ -88,3 +88,27 @@ def test_vector_index_replay_adds_nothing(spark):
     indexer.apply(batch.where(F.col("url") == "u1"), 1)  # the id again, later
     rows = indexer.table().collect()
     assert [(r["id"], r["title"], r["published_at"], r["batch_id"]) for r in rows] == [("u1", "最初の見出し", 1704067200, 0)]
+
+
+def test_weather_stream_skips_copies_in_later_batches(spark):
+    from suiro.streaming.weather import WeatherMerger
+
+    # Made-up forecasts for one place and hour, in an order where applying
+    # the same runs a second time would change the stored value.
+    locations = spark.createDataFrame([(0, "L")], "location_index bigint, name string")
+    schema = (
+        "fetched_at timestamp, location_index bigint, time bigint, time_end bigint, interval bigint, "
+        "temperature_2m array<float>, rain array<float>"
+    )
+    hour = 1704067200
+    runs = [
+        (dt.datetime(2024, 1, 1, h), 0, hour, hour + 3600, 3600, [t], [r])
+        for h, t, r in [(0, 10.5, 0.0), (6, 11.0, 1.5), (12, 10.75, 0.0), (18, 10.75, 2.0)]
+    ]
+    stored = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0), "L", 11.0, 0.0)], "timestamp timestamp, location string, temperature_2m float, rain float")
+    merger = WeatherMerger(spark, run_dir(spark, "test_weather_stream"), locations, stored)
+    merger.apply(spark.createDataFrame(runs, schema), 0)
+    assert [(r["temperature_2m"], r["rain"]) for r in merger.current().collect()] == [(10.75, 2.0)]
+    merger.apply(spark.createDataFrame(runs, schema), 1)  # every run lands again
+    merger.apply(spark.createDataFrame(runs, schema), 1)  # replay after a restart
+    assert [(r["temperature_2m"], r["rain"]) for r in merger.current().collect()] == [(10.75, 2.0)]
