@@ -29,7 +29,7 @@ class ChangeApplier:
     """Maintains users_cdc_clean, users_cdc_anonymized, users (SCD1) and users_anonymized (SCD2)."""
 
     STATE_TABLES = ("users_state", "users", "users_anonymized_log", "users_anonymized")
-    APPEND_TABLES = ("users_cdc_clean", "users_cdc_anonymized")
+    APPEND_TABLES = ("users_cdc_clean", "users_cdc_anonymized", "change_metrics")
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.datetime, bucket_seconds: int = 60, buckets: int = 64):
         self.spark = spark
@@ -55,6 +55,10 @@ class ChangeApplier:
         """Apply one batch of raw change rows (all text, optionally with ``source_file``)."""
         if self.state.is_committed(batch_id):
             return
+        # Rows checked and rejected by each clean-stage rule, per batch.
+        tables.overwrite(
+            cdc.change_metrics(batch).withColumn("batch_id", F.lit(batch_id)), f"{self.root}/change_metrics/v={batch_id}"
+        )
         clean = tables.overwrite(cdc.clean_changes(batch, keep_extra=True), f"{self.root}/users_cdc_clean/v={batch_id}")
         anon = tables.overwrite(cdc.anonymize(clean, self.as_of), f"{self.root}/users_cdc_anonymized/v={batch_id}")
         core = clean.select(*cdc.RAW_CHANGE_COLUMNS)

@@ -69,6 +69,8 @@ def test_refresh_equals_batch(spark):
     history = cdc.apply_scd2(cdc.anonymize(cdc.clean_changes(everything), AS_OF))
     assert sorted(map(tuple, applier.table("users_anonymized").collect())) == sorted(map(tuple, history.collect()))
     assert applier.table("users_cdc_clean").count() == 5
+    metrics = applier.table("change_metrics").where("rule = 'valid_change_type'")
+    assert sorted((r["checked"], r["failed"]) for r in metrics.collect()) == [(3, 0), (3, 1)]
 
 
 def test_vector_index_replay_adds_nothing(spark):
