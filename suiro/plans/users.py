@@ -19,9 +19,6 @@ from suiro.plans.common import AS_OF, POINT_IN_TIME
 from suiro.session import checkpointed, pin_utc, run_dir
 from suiro.sources import tables
 
-CHANGE_COLUMNS = list(cdc.RAW_CHANGE_COLUMNS)
-
-
 def changes_raw(spark: SparkSession, root: str) -> DataFrame:
     pin_utc(spark)
     return tables.scan(spark, root, "user_changes")
