@@ -48,3 +48,17 @@ def test_no_row_at_a_time_python(spark, sf001, job):
 def test_knn_runs_as_arrow_batches(spark, sf001):
     plan = plan_of(search.knn_join(spark, sf001))
     assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize(
+    "job,partial",
+    [
+        (users.users_current_frame, "partial_max(struct("),
+        (users.approx_distinct_users_per_location, "partial_approx_count_distinct"),
+        (search.title_popularity_hits, "partial_count"),
+    ],
+)
+def test_keyed_reductions_combine_before_the_shuffle(spark, sf001, job, partial):
+    plan = plan_of(job(spark, sf001))
+    first_exchange = plan.rfind("Exchange hashpartitioning")
+    assert first_exchange >= 0 and partial in plan[first_exchange:]
