@@ -298,7 +298,10 @@ def user_news_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 RECENT_ITEMS_SQL = "SELECT id, title, published_at, batch_id FROM news_vectors WHERE published_at > 1711648800"
 
-EPOCH_TO_ISO_SQL = "SELECT id, strftime(to_timestamp(published_at), '%Y-%m-%dT%H:%M:%S') AS published_iso FROM news_vectors"
+EPOCH_TO_ISO_SQL = (
+    "SELECT id, strftime(timezone('UTC', to_timestamp(published_at)), '%Y-%m-%dT%H:%M:%S') AS published_iso "
+    "FROM news_vectors"
+)
 
 VECTOR_SNAPSHOT_SQL = "SELECT id, title, published_at, embedding, batch_id FROM news_vectors"
 
