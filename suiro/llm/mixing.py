@@ -64,7 +64,11 @@ def rake(
             expected = fitted.groupBy(F.col(dimension).alias("value")).agg(F.sum(F.col("tokens") * F.col("p")).alias("expected"))
             wanted = wanted.select(F.col(dimension).alias("wanted_value"), "target")
             factors = expected.join(wanted, expected["value"].eqNullSafe(wanted["wanted_value"]), "left").select(
-                "value", (F.coalesce("target", F.lit(0.0)) / F.greatest("expected", F.lit(1e-9))).alias("factor")
+                "value",
+                F.when(F.col("target").isNull(), 0.0)
+                .when(F.col("expected") > 0, F.col("target") / F.col("expected"))
+                .otherwise(1.0)
+                .alias("factor"),
             )
             fitted = (
                 fitted.join(factors, fitted[dimension].eqNullSafe(factors["value"]))
@@ -90,26 +94,28 @@ def mix(
     power: float = 0.7,
     seed: int = 11,
 ) -> DataFrame:
-    """A sample of ``docs`` with ``tokens`` and the ``p`` each document was drawn with.
+    """A sample of ``docs`` with ``topic``, ``tokens`` and the ``p`` each document was drawn with.
+
+    Columns of these names in ``docs`` stay as they are.
 
     The sample aims at ``budget`` of all tokens.  Within each dimension, shares
     follow those in ``docs`` raised to ``power``, which lifts small sources,
-    languages and topics.  ``topic`` is derived from the text unless ``docs``
-    has it.  Null is a value of its own in each dimension.  Documents without
+    languages and topics.  A dimension that ``docs`` lacks is derived from the
+    text by :func:`topic`.  Null is a value of its own in each dimension.  Documents without
     tokens weigh nothing and follow their cell; rows repeated with the same
     identifier and text stay or go together.
     """
-    kept = [c for c in docs.columns if c not in ("tokens", "p")]
-    counted = docs.select(*kept, token_count(F.col(text_col)).alias("tokens"))
-    derived = "topic" in dimensions and "topic" not in docs.columns
-    if derived:
-        counted = counted.withColumn("topic", topic(F.col(text_col)))
-    cells = stored(counted.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")), "cells")
-    fitted = rake(cells, {d: tempered_targets(cells, d, budget, power) for d in dimensions})
-    chances = fitted.select(*(F.col(d).alias(f"__{d}") for d in dimensions), "p")
-    same = [counted[d].eqNullSafe(chances[f"__{d}"]) for d in dimensions]
+    made = {"__tokens": token_count(F.col(text_col))}
+    made |= {f"__{d}": F.col(d) if d in docs.columns else topic(F.col(text_col)) for d in dimensions}
+    counted = docs.withColumns(made)
+    named = [f"__{d}" for d in dimensions]
+    cells = stored(counted.groupBy(*named).agg(F.sum("__tokens").alias("tokens")), "cells")
+    fitted = rake(cells, {d: tempered_targets(cells, d, budget, power) for d in named})
+    chances = fitted.select(*(F.col(d).alias(f"{d}__cell") for d in named), F.col("p").alias("__p"))
+    same = [counted[d].eqNullSafe(chances[f"{d}__cell"]) for d in named]
     draw = F.pmod(F.xxhash64(F.lit(seed), row_key(id_col, text_col)), F.lit(1 << 40)) / float(1 << 40)
-    return counted.join(chances, same).where(draw < F.col("p")).select(*kept, *(["topic"] if derived else []), "tokens", "p")
+    new = [c for c in (*dimensions, "tokens", "p") if c not in docs.columns]
+    return counted.join(chances, same).where(draw < F.col("__p")).select(*docs.columns, *(F.col(f"__{c}").alias(c) for c in new))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
