@@ -22,7 +22,7 @@ def expect_or_drop(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """Keep rows passing every rule, like an ``EXPECT ... ON VIOLATION DROP ROW``."""
     out = df
     for rule in rules.values():
-        out = out.where(passes(rule))
+        out = out.where(rule)  # a null result fails, and the plain rule can reach the scan
     return out
 
 

@@ -22,7 +22,7 @@ from suiro.operators import cdc, knn
 from suiro.operators.ranking import global_row_number
 from suiro.plans import users
 from suiro.plans.common import AS_OF, N_DAYS_AGO, N_HITS
-from suiro.session import checkpointed, pin_utc, run_dir
+from suiro.session import checkpointed, pin_utc
 from suiro.sources import tables
 
 
@@ -275,7 +275,7 @@ def _recommendations(spark: SparkSession, root: str, current_only: bool) -> Data
 def news_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Recommendations for every user version (the stored table is replaced)."""
     recs = _recommendations(spark, root, current_only=False)
-    return tables.overwrite(recs, f"{run_dir(spark, 'news')}/news_recommendations")
+    return tables.publish(recs, "news_recommendations")
 
 
 def news_recommendations_current(spark: SparkSession, root: str) -> DataFrame:
@@ -289,7 +289,24 @@ def user_news_recommendations(spark: SparkSession, root: str) -> DataFrame:
     profiles = current.select(profile_query(band=None).alias("query"))
     results = recommend(profiles, "query", recent(vectors(spark, root)))
     recs = profiles.join(results, "query", "left").select("query", F.col("result").alias("recommendations"))
-    return tables.overwrite(recs, f"{run_dir(spark, 'news')}/user_news_recommendations")
+    return tables.publish(recs, "user_news_recommendations")
+
+
+def news_recommendations_hosted_model(spark: SparkSession, root: str) -> DataFrame:
+    """Recommendations for every user version with learned embeddings.
+
+    Titles use the collection's vectors, profile texts those of
+    ``profile_vectors``; a text without a vector gets a null result.  The
+    stored ``news_recommendations`` table is replaced.
+    """
+    history = users.users_history_frame(spark, root)
+    profiles = checkpointed(history.select(F.col("id").alias("user_id"), profile_query().alias("query")))
+    known = tables.scan(spark, root, "profile_vectors").withColumnRenamed("text", "query").dropDuplicates(["query"])
+    embedded = checkpointed(profiles.select("query").distinct().join(known, "query"))
+    items = recent(vectors(spark, root))
+    hits = hits_as_json(knn.knn_join(embedded, items, N_HITS, "query", "embedding"), items, "query")
+    results = embedded.select("query").join(hits, "query", "left").select("query", F.coalesce("result", F.lit("[]")).alias("result"))
+    return tables.publish(profiles.join(results, "query", "left").select("user_id", "query", "result"), "news_recommendations")
 
 
 # ---------------------------------------------------------------------------
@@ -359,51 +376,6 @@ titles AS (SELECT json_extract_string(e, '$.title') AS title FROM elements WHERE
 counts AS (SELECT title, count(*) AS count FROM titles WHERE title IS NOT NULL GROUP BY title)
 SELECT title, count, CAST(row_number() OVER (ORDER BY count DESC, title) AS INTEGER) AS rank FROM counts"""
 
-
-# ------------------------------------------------- learned (hosted) embeddings
-
-
-def hosted_query_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """``(query, embedding)``: learned query vectors logged with past searches.
-
-    The learned model maps equal text to equal vectors, so each normalised
-    query text that was ever searched has one vector.
-    """
-    requests = tables.scan(spark, root, "search_requests", ["query", "query_embedding"])
-    logged = requests.where(F.col("query").isNotNull() & F.col("query_embedding").isNotNull())
-    return logged.groupBy(trim_query("query").alias("query")).agg(F.first("query_embedding").alias("embedding"))
-
-
-def embed_titles_hosted_model(spark: SparkSession, root: str) -> DataFrame:
-    """Learned embeddings of titles (the collection) and of logged query texts.
-
-    ``kind`` is ``title`` (``key`` = article id) or ``query`` (``key`` = text).
-    """
-    titles = vectors(spark, root).select(
-        F.lit("title").alias("kind"), F.col("id").alias("key"), F.col("title").alias("text"), "embedding"
-    )
-    queries = hosted_query_vectors(spark, root).select(
-        F.lit("query").alias("kind"), F.col("query").alias("key"), F.col("query").alias("text"), "embedding"
-    )
-    return titles.unionByName(queries)
-
-
-def news_recommendations_hosted_model(spark: SparkSession, root: str) -> DataFrame:
-    """Recommendations for every user version with learned embeddings.
-
-    Titles use the collection's stored vectors; a profile text uses the
-    learned vector logged for the same text.  Profiles whose text was never
-    embedded get a null result (the model is not reachable offline).
-    """
-    history = users.users_history_frame(spark, root)
-    profiles = checkpointed(history.select(F.col("id").alias("user_id"), profile_query().alias("query")))
-    items = recent(vectors(spark, root))
-    query_vectors = profiles.select("query").distinct().join(hosted_query_vectors(spark, root), "query")
-    hits = knn.knn_join(query_vectors, items, N_HITS, "query", "embedding")
-    embedded = query_vectors.select("query").join(hits_as_json(hits, items, "query"), "query", "left")
-    results = embedded.select("query", F.coalesce("result", F.lit("[]")).alias("result"))
-    return profiles.join(results, "query", "left").select("user_id", "query", "result")
-
 APPROX_TITLE_TOPK_SQL = """
 WITH elements AS (
   SELECT unnest(json_extract(result, '$[*]')) AS e
@@ -416,11 +388,11 @@ RECOMMENDATION_DRIFT_SQL = """
 WITH parsed AS (
   SELECT user_id, created_at, result,
          CASE WHEN json_valid(result) AND json_type(result) = 'ARRAY' THEN
-                list_sort(list_filter(list_transform(
+                list_sort(list_distinct(list_filter(list_transform(
                   list_filter(json_extract(result, '$[*]'), lambda e: json_type(e) = 'OBJECT'),
-                  lambda e: json_extract_string(e, '$.id')), lambda i: i IS NOT NULL))
+                  lambda e: json_extract_string(e, '$.id')), lambda i: i IS NOT NULL)))
               WHEN json_valid(result) AND json_type(result) = 'OBJECT' AND json_type(result, '$.ids') = 'ARRAY' THEN
-                list_sort(list_filter(flatten(CAST(json_extract(result, '$.ids') AS VARCHAR[][])), lambda i: i IS NOT NULL))
+                list_sort(list_distinct(list_filter(flatten(CAST(json_extract(result, '$.ids') AS VARCHAR[][])), lambda i: i IS NOT NULL)))
          END AS ids
   FROM recommendation_log WHERE user_id IS NOT NULL),
 ordered AS (

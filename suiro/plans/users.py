@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from suiro.functions.text import profile_query
@@ -24,15 +24,17 @@ def changes_raw(spark: SparkSession, root: str) -> DataFrame:
     return tables.scan(spark, root, "user_changes")
 
 
-def users_cdc_clean(spark: SparkSession, root: str) -> DataFrame:
+def clean_frame(spark: SparkSession, root: str) -> DataFrame:
+    return cdc.clean_changes(changes_raw(spark, root))
+
+
+def users_cdc_clean(spark: SparkSession, root: str, observation: Observation | None = None) -> DataFrame:
     """Typed change rows that pass ``valid_change_type``; repeats kept.
 
-    The rule's checked and dropped counts are recorded as the observation
-    ``valid_change_type`` when the result is computed.
+    Pass an ``Observation`` to read the rows ``checked`` and ``dropped`` by
+    the rule once the result has been computed.
     """
-    from pyspark.sql import Observation
-
-    return cdc.clean_changes(changes_raw(spark, root), observation=Observation("valid_change_type"))
+    return cdc.clean_changes(changes_raw(spark, root), observation=observation)
 
 
 def change_expectation_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -43,17 +45,17 @@ def change_expectation_metrics(spark: SparkSession, root: str) -> DataFrame:
 def change_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Change rows that cannot be applied, with the reason; stored as a table."""
     quarantined = cdc.change_quarantine(changes_raw(spark, root))
-    return tables.overwrite(quarantined, f"{run_dir(spark, 'users')}/users_cdc_quarantine")
+    return tables.publish(quarantined, "users_cdc_quarantine")
 
 
 def users_cdc_anonymized(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Clean changes without names and birth date, with the age band."""
-    return cdc.anonymize(users_cdc_clean(spark, root), as_of)
+    return cdc.anonymize(clean_frame(spark, root), as_of)
 
 
 def users_state(spark: SparkSession, root: str) -> DataFrame:
     """SCD1 state of the whole feed, tombstones included."""
-    return cdc.scd1_state(users_cdc_clean(spark, root))
+    return cdc.scd1_state(clean_frame(spark, root))
 
 
 def users_current_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -314,15 +316,6 @@ FROM history"""
 # ------------------------------------------------------------------ incremental
 
 
-ROWS_PER_STATE_BUCKET = 1_000_000
-MAX_STATE_BUCKETS = 4096
-
-
-def state_buckets(change_rows: int) -> int:
-    """Key buckets for incremental state: about a million change rows each."""
-    return max(1, min(MAX_STATE_BUCKETS, -(-change_rows // ROWS_PER_STATE_BUCKET)))
-
-
 def refresh_from_landing(
     spark: SparkSession, landing_dir: str, base: str, as_of: dt.datetime = AS_OF, buckets: int = 64
 ):
@@ -359,13 +352,12 @@ def users_scd_incremental(spark: SparkSession, root: str, batches: int = 8) -> D
     raw = changes_raw(spark, root)
     files = global_row_number(raw.select("source_file").distinct(), [F.col("source_file")], "_rank")
     n_files = files.count()
-    buckets = state_buckets(raw.count())
     per_batch = max(1, -(-n_files // max(1, batches)))
     assigned = raw.join(
         files.select("source_file", ((F.col("_rank") - 1) / per_batch).cast("int").alias("_batch")), "source_file"
     )
     assigned = checkpointed(assigned)
-    applier = ChangeApplier(spark, run_dir(spark, "users_incremental"), AS_OF, buckets=buckets)
+    applier = ChangeApplier(spark, run_dir(spark, "users_incremental"), AS_OF)
     n_batches = -(-n_files // per_batch)
     for batch_id in range(n_batches):
         applier.apply(assigned.where(F.col("_batch") == batch_id).drop("_batch"), batch_id)
@@ -375,47 +367,14 @@ def users_scd_incremental(spark: SparkSession, root: str, batches: int = 8) -> D
 
 
 def land_change_batch(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Write the change rows as a new CSV drop named by ``as_of`` and read it back.
-
-    A second write with the same ``as_of`` is refused, so a drop is never
-    replaced.
-    """
+    """Write the change rows as a new CSV drop named by ``as_of`` and read it back."""
     from suiro.sources.changes import CHANGE_SCHEMA, read_drops, write_drop
 
     landing = f"{run_dir(spark, 'users_landing')}/landing"
-    rows = changes_raw(spark, root)
-    path = write_drop(rows, landing, as_of)
-    try:
-        write_drop(rows, landing, as_of)
-    except FileExistsError:
-        pass
-    else:
-        raise RuntimeError(f"drop {path} was written twice")
+    path = write_drop(changes_raw(spark, root), landing, as_of)
     return read_drops(spark, path, CHANGE_SCHEMA)
 
 
-def generate_user_changes(spark: SparkSession, root: str, seed: int = 20240331, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Simulated sign-ups, one per distinct user of the feed, landed as a CSV drop.
-
-    Lookups come from the landed tables: names and categories seen in the
-    change feed, places from ``locations``.  Returns the drop as read back.
-    """
-    from suiro.sources import generate
-    from suiro.sources.changes import CHANGE_SCHEMA, read_drops, write_drop
-
-    raw = changes_raw(spark, root)
-    last = generate.lookup_table(raw, "last_name")
-    first = None
-    for gender in generate.GENDERS:
-        names = generate.lookup_table(raw, "first_name", where=F.col("gender") == gender).withColumn("gender", F.lit(gender))
-        first = names if first is None else first.unionByName(names)
-    places = tables.scan(spark, root, "locations").select(F.col("location_index").alias("ordinal"), F.col("name").alias("location"))
-    categories = generate.lookup_table(raw, "news_category")
-    n = raw.where(F.col("id").isNotNull()).select("id").distinct().count()
-    rows = generate.generate_users(spark, n, last, first, places, categories, seed, as_of)
-    path = write_drop(rows, f"{run_dir(spark, 'users_generated')}/landing", as_of)
-    return read_drops(spark, path, CHANGE_SCHEMA)
-
 USERS_CDC_ANONYMIZED_SQL = (
     "WITH " + CLEAN_CHANGES_CTE + """
 SELECT change_type, id, timestamp, CAST(floor((2024 - year(date_of_birth)) / 10) * 10 AS BIGINT) AS generations,

@@ -102,7 +102,7 @@ def daily_stats(spark: SparkSession, root: str) -> DataFrame:
     history = users.users_history_frame(spark, root)
     counts = users.count_by_location(cdc.current_rows(history))
     report = _attach_counts(daily_weather_stats_frame(weather_table(spark, root)), counts)
-    return tables.overwrite(report, f"{run_dir(spark, 'weather')}/daily_stats")
+    return tables.publish(report, "daily_stats")
 
 
 def daily_stats_adhoc(spark: SparkSession, root: str) -> DataFrame:
@@ -186,7 +186,7 @@ def checked_responses(spark: SparkSession, root: str) -> DataFrame:
 def forecast_response_quality(spark: SparkSession, root: str) -> DataFrame:
     """Responses and hours per verdict; rejected responses kept for inspection."""
     checked = checked_responses(spark, root)
-    tables.overwrite(checked.where(F.col("verdict") != "ok"), f"{run_dir(spark, 'weather')}/forecast_rejects")
+    tables.publish(checked.where(F.col("verdict") != "ok"), "forecast_rejects")
     return forecasts.response_quality(checked)
 
 
@@ -255,7 +255,7 @@ def weather_merge_any(spark: SparkSession, root: str) -> DataFrame:
 def weather_merge_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Inserted, updated and affected rows of the weather upsert, stored for later jobs."""
     counts = merge.merge_counts(weather_merge_upsert(spark, root))
-    return tables.overwrite(counts, f"{run_dir(spark, 'weather')}/weather_merge_metrics")
+    return tables.publish(counts, "weather_merge_metrics")
 
 
 APPLIED_SCHEMA = StructType(
@@ -310,10 +310,7 @@ def weather_ingest_merge(spark: SparkSession, root: str) -> DataFrame:
 def seed_locations(spark: SparkSession, root: str) -> DataFrame:
     """Write the forecast locations as the ``locations`` table, replacing it."""
     pin_utc(spark)
-    path = f"{run_dir(spark, 'weather')}/locations"
-    rows = tables.scan(spark, root, "locations", ["location_index", "name", "lat", "lon"])
-    tables.overwrite(rows, path)
-    return tables.overwrite(rows, path)
+    return tables.publish(tables.scan(spark, root, "locations", ["location_index", "name", "lat", "lon"]), "locations")
 
 
 # ---------------------------------------------------------------------------

@@ -8,6 +8,7 @@ session; only when it is unset (a bare local session) does
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -44,13 +45,16 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    Only when neither is set, as in a bare test session, a private folder is
-    created and registered as the checkpoint directory.
+    When neither is set, a session on one machine gets a private folder,
+    registered as its checkpoint directory; a cluster session fails, because
+    its executors would not share such a folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="suiro-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")

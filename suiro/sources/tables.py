@@ -8,12 +8,14 @@ rest; filters applied afterwards are pushed into the scan by Catalyst.
 
 from __future__ import annotations
 
-import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from suiro.session import work_dir
+
 
 def scan(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read the landed table ``name`` (``{root}/{name}.parquet``)."""
@@ -21,18 +23,50 @@ def scan(spark: SparkSession, root: str, name: str, columns: Sequence[str] | Non
     return df.select(*columns) if columns else df
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and ``path`` as it names it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the cluster file system."""
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.exists(path)
-    return _exists(spark, path)
+    fs, jpath = file_system(spark, path)
+    return fs.exists(jpath)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small text file."""
+    fs, jpath = file_system(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _home(spark: SparkSession, name: str) -> str:
+    return f"{work_dir(spark)}/suiro/tables/{name}"
+
+
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Replace the stored table ``name`` with ``df`` and return the stored rows.
+
+    Writes a new version first and then moves the table's pointer, so later
+    jobs, in this session or another with the same shared folder, read either
+    the old rows or the new ones.  Earlier versions stay for readers that
+    still use them.
+    """
+    spark = df.sparkSession
+    path = f"{_home(spark, name)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    write_marker(spark, f"{_home(spark, name)}/_current", path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def published(spark: SparkSession, name: str) -> DataFrame:
+    """The stored table ``name`` as last published; fails if it never was."""
+    return spark.read.parquet(read_text(spark, f"{_home(spark, name)}/_current"))
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -60,9 +94,7 @@ def append(df: DataFrame, path: str) -> None:
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small marker file (used to record committed batches)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = file_system(spark, path)
     out = fs.create(jpath, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
