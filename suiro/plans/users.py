@@ -316,6 +316,11 @@ FROM history"""
 # ------------------------------------------------------------------ incremental
 
 
+def state_buckets(change_rows: int) -> int:
+    """Key buckets for new incremental state: about a million change rows each."""
+    return max(1, -(-change_rows // 1_000_000))
+
+
 def refresh_from_landing(
     spark: SparkSession, landing_dir: str, base: str, as_of: dt.datetime = AS_OF, buckets: int = 64
 ):
@@ -357,7 +362,7 @@ def users_scd_incremental(spark: SparkSession, root: str, batches: int = 8) -> D
         files.select("source_file", ((F.col("_rank") - 1) / per_batch).cast("int").alias("_batch")), "source_file"
     )
     assigned = checkpointed(assigned)
-    applier = ChangeApplier(spark, run_dir(spark, "users_incremental"), AS_OF)
+    applier = ChangeApplier(spark, run_dir(spark, "users_incremental"), AS_OF, buckets=state_buckets(raw.count()))
     n_batches = -(-n_files // per_batch)
     for batch_id in range(n_batches):
         applier.apply(assigned.where(F.col("_batch") == batch_id).drop("_batch"), batch_id)
