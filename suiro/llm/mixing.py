@@ -93,10 +93,13 @@ def mix(
     budget: float = 0.6,
     power: float = 0.7,
     seed: int = 11,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """A sample of ``docs`` with ``topic``, ``tokens`` and the ``p`` each document was drawn with.
 
-    Columns of these names in ``docs`` stay as they are.
+    Columns of these names in ``docs`` stay as they are.  ``columns`` names the
+    columns of ``docs`` to return, all by default; leave the text out where it
+    isn't needed, as the measured rows are stored once between the two passes.
 
     The sample aims at ``budget`` of all tokens.  Within each dimension, shares
     follow those in ``docs`` raised to ``power``, which lifts small sources,
@@ -107,18 +110,20 @@ def mix(
     """
     made = {"__tokens": token_count(F.col(text_col))}
     made |= {f"__{d}": F.col(d) if d in docs.columns else topic(F.col(text_col)) for d in dimensions}
-    counted = docs.withColumns(made)
+    made["__draw"] = F.pmod(F.xxhash64(F.lit(seed), row_key(id_col, text_col)), F.lit(1 << 40)) / float(1 << 40)
+    kept = docs.columns if columns is None else list(columns)
+    counted = stored(docs.select(*kept, *(made_as.alias(name) for name, made_as in made.items())), "counted")
     named = [f"__{d}" for d in dimensions]
     cells = stored(counted.groupBy(*named).agg(F.sum("__tokens").alias("tokens")), "cells")
     fitted = rake(cells, {d: tempered_targets(cells, d, budget, power) for d in named})
     chances = fitted.select(*(F.col(d).alias(f"{d}__cell") for d in named), F.col("p").alias("__p"))
     same = [counted[d].eqNullSafe(chances[f"{d}__cell"]) for d in named]
-    draw = F.pmod(F.xxhash64(F.lit(seed), row_key(id_col, text_col)), F.lit(1 << 40)) / float(1 << 40)
     new = [c for c in (*dimensions, "tokens", "p") if c not in docs.columns]
-    return counted.join(chances, same).where(draw < F.col("__p")).select(*docs.columns, *(F.col(f"__{c}").alias(c) for c in new))
+    drawn = counted.join(chances, same).where(F.col("__draw") < F.col("__p"))
+    return drawn.select(*kept, *(F.col(f"__{c}").alias(c) for c in new))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The stored documents sampled to flattened shares of source, language and topic."""
     docs = scan(spark, root, "documents", ["doc_id", "text", "lang", "source"])
-    return mix(docs).select("doc_id", "source", "lang", "topic", "tokens", "p")
+    return mix(docs, columns=["doc_id", "source", "lang"]).select("doc_id", "source", "lang", "topic", "tokens", "p")

@@ -84,6 +84,7 @@ def test_mix_keeps_columns_and_survives_odd_rows(odd_docs, no_docs):
     mixed = mixing.mix(odd_docs, budget=1.0, power=1.0)
     assert mixed.columns == [*odd_docs.columns, "topic", "p"]
     assert mixed.count() == odd_docs.count()  # all of every cell is wanted
+    assert mixing.mix(odd_docs, budget=1.0, power=1.0, columns=["doc_id"]).columns == ["doc_id", "topic", "p"]
     assert mixing.mix(no_docs).count() == 0
     half = odd_docs.crossJoin(odd_docs.sparkSession.range(300)).withColumn("doc_id", F.col("id"))
     share = mixing.mix(half, ["source"], budget=0.5, power=1.0).count() / half.count()
