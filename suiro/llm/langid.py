@@ -116,7 +116,8 @@ def fit(
     idf = np.log((1 + texts) / (1 + frequencies)).astype(np.float32) + 1
     shares = known.groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share"))
     drawn = F.pmod("draw", F.lit(1 << 30)) / float(1 << 30) < F.col("share")
-    sample = known.join(shares, "lang").where(drawn).select("text", "lang")
+    # One row per language, as in the model itself; texts of a frequent language stay where they are.
+    sample = known.join(F.broadcast(shares), "lang").where(drawn).select("text", "lang")
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
