@@ -69,15 +69,23 @@ def users_current(spark: SparkSession, root: str) -> DataFrame:
     return tables.overwrite(cdc.scd1_current(state), f"{base}/users")
 
 
+def history_log(spark: SparkSession, root: str, base: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The deduplicated change log, stored below ``base``.
+
+    Finding each version's end reads the log twice; stored, it costs one pass
+    over the feed.
+    """
+    return tables.overwrite(cdc.scd2_log(users_cdc_anonymized(spark, root, as_of)), f"{base}/users_anonymized_log")
+
+
 def users_history_frame(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return cdc.scd2_history(cdc.scd2_log(users_cdc_anonymized(spark, root, as_of)))
+    return cdc.scd2_history(history_log(spark, root, run_dir(spark, "users"), as_of))
 
 
 def users_history(spark: SparkSession, root: str) -> DataFrame:
     """The SCD2 ``users_anonymized`` table, stored with its deduplicated change log."""
     base = run_dir(spark, "users")
-    log = tables.overwrite(cdc.scd2_log(users_cdc_anonymized(spark, root)), f"{base}/users_anonymized_log")
-    return tables.overwrite(cdc.scd2_history(log), f"{base}/users_anonymized")
+    return tables.overwrite(cdc.scd2_history(history_log(spark, root, base)), f"{base}/users_anonymized")
 
 
 def users_current_from_history(spark: SparkSession, root: str) -> DataFrame:
@@ -130,6 +138,8 @@ def late_change_report(spark: SparkSession, root: str) -> DataFrame:
     clean = cdc.clean_changes(changes_raw(spark, root), keep_extra=True).where(
         F.col("id").isNotNull() & F.col("timestamp").isNotNull()
     )
+    # Stored, because both the maxima and the counts read it.
+    clean = tables.overwrite(clean.select("id", "timestamp", "source_file"), f"{run_dir(spark, 'users')}/change_times")
     per_file = clean.groupBy("id", "source_file").agg(F.max("timestamp").alias("_max"))
     w = Window.partitionBy("id").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
     earlier = per_file.select("id", "source_file", F.max("_max").over(w).alias("_earlier_max"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from suiro.operators import cdc
 from suiro.plans import news, search, users, weather
 
 
@@ -23,11 +24,18 @@ def test_recency_cutoff_reaches_the_scan(spark, sf001):
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
-    plan = plan_of(users.user_locations(spark, sf001))
+    plan = plan_of(cdc.scd2_log(users.users_cdc_anonymized(spark, sf001)))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "last_name" not in scan and "first_name" not in scan and "source_file" not in scan
 
 
+def test_history_reads_the_feed_once_and_filters_in_the_scan(spark, sf001):
+    plan = plan_of(cdc.scd2_log(users.users_cdc_anonymized(spark, sf001)))
+    assert plan.count("FileScan parquet") == 1 and "In(change_type" in plan
+    after = users.users_history_frame(spark, sf001)
+    assert not any("user_changes" in path for path in after.inputFiles())
+
+
 @pytest.mark.parametrize(
     "job",
     [
