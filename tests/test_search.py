@@ -43,11 +43,11 @@ def test_search_golden(items, n, expected):
     assert [h["distance"] for h in hits][:3] == [0.0, 2.0, 2.0]
 
 
-@pytest.mark.parametrize("max_broadcast", [1_000, 0])
-def test_knn_join_strategies(spark, items, max_broadcast):
+@pytest.mark.parametrize("size", [1_000, 1])
+def test_knn_join_golden(spark, items, size):
     queries = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, None)], "q int, v array<float>")
     recent = search.recent(items, AS_OF)
-    got = knn.knn_join(queries, recent, 3, "q", "v", max_broadcast_items=max_broadcast, block_items=2).collect()
+    got = knn.knn_join(queries, recent, 3, "q", "v", cluster_items=size, tile_items=size, block_queries=size).collect()
     by_q = {}
     for r in sorted(got, key=lambda r: (r["q"], r["rank"])):
         by_q.setdefault(r["q"], []).append((r["id"], r["distance"]))
@@ -65,8 +65,8 @@ def test_knn_matches_brute_force(spark):
     items = spark.createDataFrame([(f"i{i:03d}", v.tolist()) for i, v in enumerate(vecs)], "id string, embedding array<float>")
     qs = rng.normal(size=(25, 8)).astype(np.float32)
     queries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(qs)], "q int, v array<float>")
-    for limit in (10_000, 0):
-        got = knn.knn_join(queries, items, 5, "q", "v", max_broadcast_items=limit, block_items=13).collect()
+    for size in (10_000, 13, 3):
+        got = knn.knn_join(queries, items, 5, "q", "v", cluster_items=size, tile_items=size, block_queries=size).collect()
         got = sorted((r["q"], r["rank"], r["id"], round(r["distance"], 9)) for r in got)
         want = []
         for qi, q in enumerate(qs.astype(np.float64)):
@@ -145,20 +145,28 @@ def test_hits_json_form(spark, items):
     assert parsed[0]["publishedAt"] == dt.datetime.fromtimestamp(NOW - DAY, dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
 
 
-def test_ivf_full_probe_is_exact_and_partial_probe_is_subset(spark):
+def test_tiny_clusters_always_give_all_hits(spark):
     rng = np.random.default_rng(11)
-    # Made-up vectors.
-    vecs = rng.normal(size=(120, 6)).astype(np.float32)
-    items = spark.createDataFrame([(f"i{i:03d}", v.tolist()) for i, v in enumerate(vecs)], "id string, embedding array<float>")
-    queries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(30, 6)))], "q int, v array<float>")
-    exact = {(r["q"], r["rank"], r["id"], round(r["distance"], 9)) for r in knn.knn_join(queries, items, 3, "q", "v").collect()}
-    full = knn.ivf_knn_join(queries, items, 3, "q", "v", clusters=11, nprobe=11).collect()
-    assert {(r["q"], r["rank"], r["id"], round(r["distance"], 9)) for r in full} == exact
-    partial = knn.ivf_knn_join(queries, items, 3, "q", "v", clusters=11, nprobe=2).collect()
-    by_id = {f"i{i:03d}": v.astype(np.float64) for i, v in enumerate(vecs)}
-    qv = {r["q"]: np.array(r["v"], dtype=np.float64) for r in queries.collect()}
-    for r in partial:
-        assert abs(r["distance"] - float(((qv[r["q"]] - by_id[r["id"]]) ** 2).sum())) < 1e-9
+    # Made-up vectors in tight groups, so that most clusters are skipped and many hold fewer items than asked for.
+    centres = rng.normal(size=(31, 6)) * 10
+    vecs = np.repeat(centres, 2, axis=0) + rng.normal(size=(62, 6)) * 0.01
+    items = spark.createDataFrame([(f"i{i:03d}", v.tolist()) for i, v in enumerate(vecs)], "id string, embedding array<double>")
+    asked = centres + rng.normal(size=centres.shape) * 0.01
+    queries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(asked)], "q int, v array<double>")
+    got = {(r["q"], r["rank"]): r["id"] for r in knn.knn_join(queries, items, 3, "q", "v", cluster_items=2, tile_items=2).collect()}
+    order = ((asked[:, None] - vecs[None]) ** 2).sum(2).argsort(1)
+    assert got == {(q, rank + 1): f"i{order[q, rank]:03d}" for q in range(31) for rank in range(3)}
+
+
+def test_far_clusters_are_skipped():
+    # Two made-up clusters on a line, at 0 and 100.
+    clusters = knn.Clusters(np.array([[0.0], [100.0]]), np.array([[0.0, 1.0], [0.0, 1.0]]), np.zeros(2), np.ones(2))
+    assert clusters.reach(np.array([[2.0], [50.0], [99.0]])).tolist() == [[True, False], [True, True], [False, True]]
+
+
+def test_knn_join_without_items(spark, items):
+    queries = spark.createDataFrame([(1, [1.0, 0.0])], "q int, v array<float>")
+    assert knn.knn_join(queries, items.where("false"), 3, "q", "v").collect() == []
 
 
 def test_approx_knn_join_recall(spark, sf001):
