@@ -71,8 +71,8 @@ def fingerprint(df: DataFrame, text_col: str = "text", out: str = "fingerprint",
             return (back <= i) & (_hash(F.get(kmers, i - back)) == _hash(kmer))
 
         run = F.aggregate(halves, F.lit(0), lambda back, half: F.when(same(back + half), back + half).otherwise(back))
-        occurrence = F.when(same(F.lit(1)), run).otherwise(F.lit(0))
-        return _pack(F.xxhash64(_hash(kmer), occurrence), _place(kmer))
+        # a first occurrence keeps its hash, which leaves the array nearly sorted
+        return F.when(same(F.lit(1)), _pack(F.xxhash64(_hash(kmer), run), _place(kmer))).otherwise(kmer)
 
     step = _fixed(step, "__kmers", __ranked=F.sort_array(F.transform(kmers, numbered)))
     ranked = F.col("__ranked")
