@@ -55,7 +55,8 @@ def test_no_row_at_a_time_python(spark, sf001, job):
 
 def test_knn_runs_as_arrow_batches(spark, sf001):
     plan = plan_of(search.knn_join(spark, sf001))
-    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+    assert "FlatMapCoGroupsInPandas" in plan and "BatchEvalPython" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 @pytest.mark.parametrize(
