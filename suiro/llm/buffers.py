@@ -7,6 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+BASE = 0x9E3779B97F4A7C15
+UNBASE = pow(BASE, -1, 1 << 64)
+
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """``(data, offsets)``: UTF-8 bytes of all texts and where each begins; null counts as empty."""
@@ -24,3 +27,12 @@ def row_ranges(offsets: np.ndarray, most_bytes: int, most_rows: int) -> Iterator
         last = min(max(last, first + 1), first + most_rows, rows)
         yield first, last
         first = last
+
+
+def run_hashes(text: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A 64-bit polynomial hash of each byte run ``text[first:last]``, alike wherever the run stands."""
+    powers = np.cumprod(np.full(len(text), BASE, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((text.astype(np.uint64) + np.uint64(1)) * powers)])
+    # the base is odd, so its powers have inverses, which take out where the run begins
+    back = np.cumprod(np.full(len(text) + 1, UNBASE, np.uint64))
+    return (sums[last] - sums[first]) * back[first]

@@ -1,37 +1,40 @@
 """Log-probabilities of texts under a weighted backoff automaton.
 
-The model is a word n-gram model with absolute discounting.  A frequent
-n-gram is a state: the history that the next word is judged by.  A state has
-an arc for each word often seen after it, and one failure arc, which carries
-the backoff weight, to the state of the next shorter history.  A text is read
-once from left to right; the state is carried along and the weights add up.
-
-Counts cover every training text.  An n-gram gets an arc if it makes up at
-least ``share`` of all tokens, so each order has at most ``1 / share`` arcs
-however large the corpus is, and the automaton can be broadcast.  Single
-words have no such limit: the frequent ones are looked up in a broadcast
-table, all others are joined with the full table of counts.
+The model is a word n-gram model with absolute discounting.  An n-gram is a
+state: the history that the next word is judged by.  A state has an arc for
+each word seen after it, and one failure arc, which carries the backoff
+weight, to the state of the next shorter history.
+
+Every n-gram that occurs at least twice in the training texts has its arc, so
+the automaton grows with the corpus and is kept in tables.  The weight of a
+text's path is a sum over all n-grams of the text: an n-gram adds what its arc
+weighs more than the way around it by failure arcs, and the failure weight of
+the state it leads to.  So n-grams can be looked up in any order: the frequent
+ones in a broadcast table of bounded size, all others by a join.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from suiro.llm.buffers import row_ranges, run_hashes, text_buffer
 from suiro.llm.storage import row_key, stored
 from suiro.sources.tables import scan
 
 END = b" "
 DISCOUNT = 0.5
-CACHED = 1 << 18
-FLUSHED = 1 << 19
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+PRIMES = [
+    np.uint64(p)
+    for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+]
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -39,164 +42,123 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
 
 
-def token_key(token: bytes) -> int:
-    """A signed 64-bit key of a token."""
-    return xxhash.xxh64_intdigest(token) - (1 << 63)
-
-
-def _counts(docs: DataFrame, text_col: str, key: str, counter: Callable[[], Callable[[list[bytes]], Iterator]]) -> DataFrame:
-    """Totals per key of what ``counter`` yields for the tokens of each text."""
+def _turned(x: np.ndarray, bits: int) -> np.ndarray:
+    return x << np.uint64(bits) | x >> np.uint64(64 - bits)
+
+
+def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """What Spark's ``xxhash64(left, right)`` gives for two columns of 64-bit numbers."""
+    a, b, c, d, e = PRIMES
+    found = np.uint64(42)
+    for part in (left, right):
+        found = (found + e + np.uint64(8)) ^ _turned(part.view(np.uint64) * b, 31) * a
+        found = _turned(found, 27) * a + d
+        found = (found ^ found >> np.uint64(33)) * b
+        found = (found ^ found >> np.uint64(29)) * c
+        found ^= found >> np.uint64(32)
+    return found.view(np.int64)
+
+
+def token_keys(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """``(owner, key, rows)`` for groups of texts: keys of their ``tokens`` in order, and the row each belongs to."""
+    end = run_hashes(np.frombuffer(END, np.uint8), np.array([0]), np.array([1]))
+    data, offsets = text_buffer(column)
+    for a, b in row_ranges(offsets, 1 << 19, 1 << 12):
+        text = LOWER[data[offsets[a] : offsets[b]]]
+        bounds = offsets[a : b + 1] - offsets[a]
+        solid = np.concatenate([[False], ~SPACE[text], [False]])
+        edge = np.zeros(len(text) + 1, bool)
+        edge[bounds] = True
+        first = np.flatnonzero(solid[1:] & (edge | ~solid[:-1]))
+        last = np.flatnonzero(solid[:-1] & (edge | ~solid[1:]))
+        rows = np.arange(b - a)
+        owner = np.searchsorted(bounds, first, side="right") - 1
+        ends = np.searchsorted(first, bounds[1:])
+        owners = np.insert(owner, ends, rows)
+        yield owners, np.insert(run_hashes(text, first, last), ends, end).view(np.int64), b - a
+
+
+def longer(owner: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(owner, history, suffix)`` of the n-grams one token longer than those in ``key``."""
+    inside = owner[:-1] == owner[1:]
+    return owner[:-1][inside], key[:-1][inside], key[1:][inside]
+
+
+def count_ngrams(docs: DataFrame, text_col: str, order: int) -> DataFrame:
+    """``(length, history, suffix, n)`` per n-gram of up to ``order`` tokens.
+
+    ``history`` and ``suffix`` are the keys of the n-gram without its last and
+    without its first token.  A single token has history 0 and its own key as suffix.
+    """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
-        keys = counter()
         for batch in batches:
-            for text in batch.column(0):
-                found.update(keys(tokens(text.as_py())))
-                if len(found) > FLUSHED:
-                    yield from rows(found)
-                    found = Counter()
-        yield from rows(found)
-
-    def rows(found: Counter) -> Iterator[pa.RecordBatch]:
-        keys = found.keys() if key != "token" else map(token_key, found)
-        columns = (np.fromiter(values, np.int64, len(found)) for values in (keys, found.values()))
-        yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], [key, "n"])
-
-    return docs.select(text_col).mapInArrow(of, f"{key} bigint, n bigint").groupBy(key).agg(F.sum("n").alias("n"))
-
-
-class TokenIds(dict):
-    """Ids of frequent tokens by their bytes, -1 for all others; remembers a bounded number of them."""
-
-    def __init__(self, by_key: dict[int, int]):
-        super().__init__()
-        self.by_key = by_key
-
-    def __missing__(self, token: bytes) -> int:
-        found = self.by_key.get(token_key(token), -1)
-        if len(self) >= CACHED:
-            self.clear()
-        self[token] = found
-        return found
-
-
-@dataclass
-class Automaton:
-    """State 0 is the empty history.  Weights are log10 probabilities.
-
-    ``arcs`` maps ``state * size + token`` to a weight and the next state, for
-    tokens numbered below ``size``; ``fail``, ``backoff`` and ``depth`` hold
-    each state's shorter history, the weight to it, and its length in tokens.
-    """
-
-    size: int
-    arcs: dict[int, tuple[float, int]]
-    fail: list[int] = field(default_factory=lambda: [0])
-    backoff: list[float] = field(default_factory=lambda: [0.0])
-    depth: list[int] = field(default_factory=lambda: [0])
-
-    def step(self, state: int, token: int) -> tuple[float, int]:
-        """The weight of reading ``token`` in ``state``, and the state it leads to."""
-        weight, arcs, size = 0.0, self.arcs, self.size
-        while (found := arcs.get(state * size + token)) is None:
-            weight += self.backoff[state]
-            state = self.fail[state]
-        return weight + found[0], found[1]
-
-    def leave(self, state: int) -> float:
-        """The weight of failing from ``state`` down to the empty history."""
-        weight = 0.0
-        while state:
-            weight += self.backoff[state]
-            state = self.fail[state]
-        return weight
-
-
-def lengthen(automaton: Automaton, grams: list[tuple[int, int]], counts: dict[int, int]) -> dict[int, int]:
-    """Add arcs for ``grams`` (``state * size + token`` and how often it occurs) from the longest histories.
-
-    ``counts`` tells how often each of those histories occurs.  Returns the
-    same for the states added, which stand for the new n-grams.
-    """
-    size, by_state = automaton.size, {}
-    for gram, n in sorted(grams):
-        by_state.setdefault(gram // size, []).append((gram % size, n))
-    new: dict[int, int] = {}
-    arcs: dict[int, tuple[float, int]] = {}
-    for state, seen in by_state.items():
-        total = max(counts[state], sum(n for _, n in seen))
-        shorter = 0.0
-        for token, n in seen:
-            weight, target = automaton.step(state, token)
-            shorter += 10**weight
-            longer = len(automaton.fail)
-            automaton.fail.append(target)
-            automaton.backoff.append(0.0)
-            automaton.depth.append(automaton.depth[state] + 1)
-            arcs[state * size + token] = float(np.log10((n - DISCOUNT) / total)), longer
-            new[longer] = n
-        left = 1 - sum((n - DISCOUNT) / total for _, n in seen)
-        automaton.backoff[state] = float(np.log10(max(left, 1e-12) / max(1 - shorter, 1e-12)))
-    automaton.arcs.update(arcs)
-    return new
-
-
-def unigram(n: int, total: int, distinct: int) -> float:
+            for owner, key, _ in token_keys(batch.column(0)):
+                history, suffix = np.zeros_like(key), key
+                for length in range(1, order + 1):
+                    if length > 1:
+                        owner, history, suffix = longer(owner, key)
+                        key = pair_keys(history, suffix)
+                    lengths = pa.array(np.full(len(key), length, np.int8))
+                    yield pa.RecordBatch.from_arrays(
+                        [lengths, pa.array(history), pa.array(suffix)], ["length", "history", "suffix"]
+                    )
+
+    found = docs.select(text_col).mapInArrow(of, "length tinyint, history bigint, suffix bigint")
+    return found.groupBy("length", "history", "suffix").agg(F.count(F.lit(1)).alias("n"))
+
+
+def unigram(n: Column | int, total: int, distinct: int) -> Column:
     """Probability of a token seen ``n`` times; what discounting frees is shared evenly, unseen tokens included."""
     if not total:
-        return 1.0
-    return max(n - DISCOUNT, 0.0) / total + DISCOUNT * distinct / total / (distinct + 1)
+        return F.lit(1.0)
+    return F.greatest(n - F.lit(DISCOUNT), F.lit(0.0)) / total + DISCOUNT * distinct / total / (distinct + 1)
 
 
-def fit_automaton(
-    training: DataFrame, text_col: str, frequent: list[tuple[int, int]], total: int, distinct: int, share: float, order: int
-) -> Automaton:
-    """The automaton of n-grams up to ``order`` tokens that make up at least ``share`` of all tokens.
+def fit_arcs(counts: DataFrame, total: int, distinct: int, order: int) -> DataFrame:
+    """The automaton's arcs: ``(gram, length, n, chance, backoff, gain)`` per n-gram in ``counts``.
 
-    ``frequent`` lists the keys and counts of frequent tokens, most frequent
-    first; a token's place in it is its id.  A frequent n-gram consists of
-    frequent shorter ones, so each order looks only at what extends those.
+    ``gram`` is the n-gram's key, ``chance`` the probability of its last token
+    after the others, ``backoff`` the log10 weight of the failure arc that
+    leaves its state, and ``gain`` what one occurrence adds to the log10
+    probability of a text, over that of an unseen token for single tokens.
     """
-    least = max(2.0, total * share)
-    size = max(1, len(frequent))
-    automaton = Automaton(size, {i: (float(np.log10(unigram(n, total, distinct))), 0) for i, (_, n) in enumerate(frequent)})
-    spark = training.sparkSession
-    longest: dict[int, int] = {}
-    for i, (_, n) in enumerate(frequent):
-        if n >= least:
-            state = len(automaton.fail)
-            automaton.fail.append(0)
-            automaton.backoff.append(0.0)
-            automaton.depth.append(1)
-            automaton.arcs[i] = automaton.arcs[i][0], state
-            longest[state] = n
-    extendable = len(longest)
-    for length in range(1, order):
-        if not longest:
-            break
-        shared = spark.sparkContext.broadcast((automaton, [key for key, _ in frequent]))
-
-        def counter(shared=shared, length=length):
-            known, keys = shared.value
-            ids = TokenIds({key: i for i, key in enumerate(keys)})
-            depth, step, width = known.depth, known.step, known.size
-
-            def grams(found: list[bytes]) -> Iterator[int]:
-                state = 0
-                for token in map(ids.__getitem__, found):
-                    if not 0 <= token < extendable:
-                        state = 0
-                        continue
-                    if depth[state] == length:
-                        yield state * width + token
-                    state = step(state, token)[1]
-
-            return grams
-
-        found = _counts(training, text_col, "gram", counter).where(F.col("n") >= least)
-        longest = lengthen(automaton, [tuple(row) for row in found.toLocalIterator()], longest)
-    return automaton
+    chance = unigram(F.col("n"), total, distinct)
+    level = counts.where("length = 1").select(
+        F.col("suffix").alias("gram"), "n", chance.alias("chance"), F.log10(chance / unigram(F.lit(0), total, distinct)).alias("own")
+    )
+    arcs = []
+    for length in range(2, order + 1):
+        shorter = level.select(F.col("gram").alias("suffix"), F.col("chance").alias("shorter"))
+        seen = stored(counts.where(F.col("length") == length).drop("length").join(shorter, "suffix"), "seen")
+        sums = seen.groupBy("history").agg(
+            F.sum("n").alias("followed"), F.sum(F.col("n") - DISCOUNT).alias("kept"), F.sum("shorter").alias("covered")
+        )
+        times = F.greatest("n", "followed")
+        left = F.greatest(1 - F.col("kept") / times, F.lit(1e-12)) / F.greatest(1 - F.col("covered"), F.lit(1e-12))
+        histories = stored(
+            sums.join(level.select(F.col("gram").alias("history"), "n"), "history").select(
+                "history", times.alias("times"), F.log10(left).alias("backoff")
+            ),
+            "histories",
+        )
+        arcs.append(
+            level.join(histories.select(F.col("history").alias("gram"), "backoff"), "gram", "left").withColumns(
+                {"length": F.lit(length - 1), "backoff": F.coalesce("backoff", F.lit(0.0))}
+            )
+        )
+        chance = (F.col("n") - DISCOUNT) / F.col("times")
+        level = stored(
+            seen.join(histories, "history").select(
+                F.xxhash64("history", "suffix").alias("gram"),
+                "n",
+                chance.alias("chance"),
+                (F.log10(chance / F.col("shorter")) - F.col("backoff")).alias("own"),
+            ),
+            "level",
+        )
+    arcs.append(level.withColumns({"length": F.lit(order), "backoff": F.lit(0.0)}))
+    return reduce(DataFrame.unionByName, arcs).select("gram", "length", "n", "chance", "backoff", (F.col("own") + F.col("backoff")).alias("gain"))
 
 
 def score_texts(
@@ -205,7 +167,7 @@ def score_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     order: int = 3,
-    share: float = 2.0**-14,
+    least: int = 2,
     frequent: float = 2.0**-17,
 ) -> DataFrame:
     """Scores of ``docs`` under models of the texts in ``training``, one row per document.
@@ -215,82 +177,91 @@ def score_texts(
     token frequency with 0.1 added to each count) and ``score`` (by the
     automaton).  Null and blank texts are an end alone.  Without training
     texts all tokens are unknown.  Rows repeated with the same identifier and
-    text come back once.  ``frequent`` is the share of tokens from which a
-    word is looked up rather than joined.
+    text come back once.  N-grams of two tokens or more count from ``least``
+    occurrences.  ``frequent`` is the share of tokens from which an n-gram is
+    looked up rather than joined.
     """
-    counts = stored(_counts(training, text_col, "token", lambda: lambda found: found), "counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = [tuple(r) for r in counts.where(F.col("n") >= max(2.0, total * frequent)).toLocalIterator()]
-    common.sort(key=lambda row: (-row[1], row[0]))
-    automaton = fit_automaton(training, text_col, common, total, distinct, share, order)
-    shared = docs.sparkSession.sparkContext.broadcast((automaton, common))
+    counts = stored(count_ngrams(training, text_col, order).where((F.col("length") == 1) | (F.col("n") >= least)), "counts")
+    total, distinct = counts.where("length = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    word = F.col("length") == 1
+    arcs = stored(
+        fit_arcs(counts, total, distinct, order).select(
+            "gram",
+            "n",
+            word.cast("int").alias("known"),
+            F.when(word, F.log10(F.col("n") + F.lit(0.1)) + 1).otherwise(0.0).alias("base"),
+            F.col("gain").alias("model"),
+        ),
+        "arcs",
+    )
+    common = arcs.where(F.col("n") >= max(2.0, total * frequent)).orderBy("gram").drop("n").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in common.columns])
     norm = float(np.log10(total + 0.1 * (distinct + 1)))
+    unseen = float(np.log10(DISCOUNT * distinct / total / (distinct + 1))) if total else 0.0
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, listed = shared.value
-        ids = TokenIds({key: i for i, (key, _) in enumerate(listed)})
-        logs = np.log10(np.array([n for _, n in listed]) + 0.1).tolist()
-        step, leave = known.step, known.leave
+        listed, *weights = shared.value
         for batch in batches:
-            for i in range(0, len(batch), 512):
-                part = batch.slice(i, min(512, len(batch) - i))
-                sums, rare = [], []
-                for row, text in enumerate(part.column(2)):
-                    found = tokens(text.as_py())
-                    base, model, state = -len(found) * norm, 0.0, 0
-                    others: Counter[bytes] = Counter()
-                    for token in found:
-                        number = ids[token]
-                        if number < 0:
-                            others[token] += 1
-                            model += leave(state)
-                            state = 0
-                        else:
-                            base += logs[number]
-                            weight, state = step(state, number)
-                            model += weight
-                    sums.append((len(found), len(found) - others.total(), base, model))
-                    rare.extend((row, token_key(token), times) for token, times in others.items())
-                yield _rows(part, sums, rare)
+            done = 0
+            for owner, key, rows in token_keys(batch.column(2)):
+                part = batch.slice(done, rows)
+                done += rows
+                size = np.bincount(owner, minlength=rows)
+                sums = [np.zeros(rows), size * (-1 - norm), size * unseen]
+                rare = []
+                for length in range(1, order + 1):
+                    if length > 1:
+                        owner, history, suffix = longer(owner, key)
+                        key = pair_keys(history, suffix)
+                    place = np.searchsorted(listed, key)
+                    hit = np.zeros(len(key), bool)
+                    inside = place < len(listed)
+                    hit[inside] = listed[place[inside]] == key[inside]
+                    for i, weight in enumerate(weights):
+                        sums[i] = sums[i] + np.bincount(owner[hit], weight[place[hit]], rows)
+                    rare.append((owner[~hit], key[~hit]))
+                yield _rows(part, size, sums, *map(np.concatenate, zip(*rare, strict=True)))
 
     source = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    # a row for each document (times 0), and for each of its less frequent tokens
+    # a row for each document, and for each of its less frequent n-grams
     parts = source.mapInArrow(
-        of, f"id {id_type}, key bigint, token bigint, times int, n_tokens bigint, known bigint, base double, model double"
+        of, f"key bigint, gram bigint, own struct<id: {id_type}, n_tokens: bigint, known: double, base: double, model: double>"
     )
-    seen, times = F.coalesce("n", F.lit(0)), F.col("times")
-    chance = F.greatest(seen - DISCOUNT, F.lit(0.0)) / max(total, 1) + unigram(0, total, distinct)
-    whole = F.sum((times == 0).cast("int"))
+    is_own = F.col("own").isNotNull()
+    whole = F.sum(is_own.cast("int"))
+
+    def summed(name: str) -> Column:
+        return F.sum(F.when(is_own, F.col(f"own.{name}")).otherwise(F.col(name))) / whole
+
     sums = (
-        parts.join(counts, "token", "left")
+        parts.join(arcs, "gram", "left")
+        .where(is_own | F.col("n").isNotNull())
         .groupBy("key")
         .agg(
-            F.max("id").alias(id_col),
-            (F.sum("n_tokens") / whole).cast("long").alias("n_tokens"),
-            (F.sum(F.col("known") + F.when(seen > 0, times).otherwise(0)) / whole).cast("long").alias("n_known"),
-            (F.sum(F.col("base") + times * F.log10(seen + F.lit(0.1))) / whole).alias("base_score"),
-            (F.sum(F.col("model") + times * F.log10(chance)) / whole).alias("score"),
+            F.max("own.id").alias(id_col),
+            (F.sum("own.n_tokens") / whole).cast("long").alias("n_tokens"),
+            F.round(summed("known")).cast("long").alias("n_known"),
+            summed("base").alias("base_score"),
+            summed("model").alias("score"),
         )
     )
     return sums.select(id_col, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
-def _rows(part: pa.RecordBatch, sums: list[tuple], rare: list[tuple]) -> pa.RecordBatch:
-    """One row per document with its sums, then one per rarer token without."""
-    owner, token, times = np.array(rare, np.int64).reshape(-1, 3).T
-    rows = pa.array(np.concatenate([np.arange(len(part)), owner]))
+def _rows(part: pa.RecordBatch, size: np.ndarray, sums: list[np.ndarray], owner: np.ndarray, gram: np.ndarray) -> pa.RecordBatch:
+    """One row per document with its sums, then one per rarer n-gram without."""
+    own = pa.StructArray.from_arrays(
+        [part.column(0), pa.array(size.astype(np.int64)), *map(pa.array, sums)], ["id", "n_tokens", "known", "base", "model"]
+    )
     keys = part.column(1).to_numpy(zero_copy_only=False)
-    padded = [np.concatenate([np.array(column), np.zeros(len(owner), np.array(column).dtype)]) for column in zip(*sums, strict=True)]
     return pa.RecordBatch.from_arrays(
         [
-            part.column(0).take(rows),
-            part.column(1).take(rows),
-            pa.array(np.concatenate([keys, token])),  # a document's own key spreads such rows evenly
-            pa.array(np.concatenate([np.zeros(len(part), np.int32), times.astype(np.int32)])),
-            *map(pa.array, padded),
+            pa.array(np.concatenate([keys, keys[owner]])),
+            pa.array(np.concatenate([keys, gram])),  # a document's own key spreads such rows evenly
+            pa.concat_arrays([own, pa.nulls(len(owner), own.type)]),
         ],
-        ["id", "key", "token", "times", "n_tokens", "known", "base", "model"],
+        ["key", "gram", "own"],
     )
 
 

@@ -52,26 +52,62 @@ def test_quality_of_held_out_texts(prose, odd_docs, no_docs):
     assert {r.score for r in quality.score(no_docs.unionByName(odd_docs), unlearned).collect()} == {0.5}
 
 
-def test_scores_match_counts_and_sum_to_one(spark, odd_docs):
+@pytest.mark.parametrize("frequent", [2.0**-17, 0.02, 1.0])
+def test_scores_match_counts_and_sum_to_one(spark, frequent):
     # Made-up texts over a few words, so that every order has frequent n-grams.
     chance = random.Random(2)
     texts = [" ".join(chance.choices(["a", "b", "c", "Dd"], [5, 3, 2, 1], k=12)) for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    counts = Counter(t for text in texts for t in scoring.tokens(text))
-    total, distinct = sum(counts.values()), len(counts)
-    for found in scoring.score_texts(docs, docs).collect():
+    model = Backoff(texts)
+    for found in scoring.score_texts(docs, docs, frequent=frequent).collect():
         tokens = scoring.tokens(texts[found.doc_id])
-        base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (distinct + 1))) for t in tokens)
-        assert (found.n_tokens, found.n_known, found.train_tokens) == (len(tokens), len(tokens), total)
+        base = sum(math.log10((model.counts[(t,)] + 0.1) / (model.total + 0.1 * (model.distinct + 1))) for t in tokens)
+        assert (found.n_tokens, found.n_known, found.train_tokens) == (len(tokens), len(tokens), model.total)
         assert found.base_score == pytest.approx(base)
-    frequent = sorted(((scoring.token_key(t), n) for t, n in counts.items()), key=lambda r: (-r[1], r[0]))
-    model = scoring.fit_automaton(docs, "text", frequent, total, distinct, 2.0**-14, 3)
-    unseen = scoring.unigram(0, total, distinct)
-    assert max(model.depth) == 3
-    for state in range(len(model.fail)):
-        if model.depth[state] < 3:
-            seen = sum(10 ** model.step(state, token)[0] for token in range(distinct))
-            assert seen + 10 ** model.leave(state) * unseen == pytest.approx(1)
+        assert found.score == pytest.approx(model.score(tokens))
+    words = [*(g[0] for g in model.counts if len(g) == 1), b"unseen"]
+    for history in [(), *(g for g, n in model.counts.items() if len(g) < 3 and n > 1 and scoring.END not in g)]:
+        assert sum(model.chance(history, word) for word in words) == pytest.approx(1)
+
+
+def test_ngrams_seen_twice_count_in_a_large_corpus(spark):
+    # Made-up words; one pair of them occurs twice among 200,000 tokens.
+    filler = [(i, " ".join(f"w{(i * 7919 + j * j) % 5003}" for j in range(1000))) for i in range(200)]
+    rows = [*filler, (1000, "salt harbour"), (1001, "salt harbour"), (1002, "salt"), (1003, "harbour")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    asked = spark.createDataFrame([(1, "salt harbour"), (2, "harbour salt")], "doc_id bigint, text string")
+    model = Backoff([text for _, text in rows])
+    found = {r.doc_id: r.score for r in scoring.score_texts(asked, docs).collect()}
+    assert found[1] == pytest.approx(model.score(scoring.tokens("salt harbour")))
+    assert found[2] == pytest.approx(model.score(scoring.tokens("harbour salt")))
+    assert found[1] > found[2] + 2
+
+
+class Backoff:
+    """The same model by recursion over plain dictionaries."""
+
+    def __init__(self, texts, order=3):
+        self.order, self.counts, self.after = order, Counter(), {}
+        for found in map(scoring.tokens, texts):
+            self.counts.update(tuple(found[i : i + k]) for k in range(1, order + 1) for i in range(len(found) - k + 1))
+        for gram, n in self.counts.items():
+            if len(gram) > 1 and n > 1:
+                self.after.setdefault(gram[:-1], []).append(gram[-1])
+        self.total = sum(n for gram, n in self.counts.items() if len(gram) == 1)
+        self.distinct = sum(len(gram) == 1 for gram in self.counts)
+
+    def chance(self, history, word):
+        if not history:
+            freed = 0.5 * self.distinct / self.total / (self.distinct + 1)
+            return max(self.counts[(word,)] - 0.5, 0) / self.total + freed
+        seen = self.after.get(history, [])
+        if word in seen:
+            return (self.counts[(*history, word)] - 0.5) / self.counts[history]
+        left = 1 - sum(self.counts[(*history, w)] - 0.5 for w in seen) / self.counts[history] if seen else 1
+        return left / (1 - sum(self.chance(history[1:], w) for w in seen)) * self.chance(history[1:], word)
+
+    def score(self, tokens):
+        return sum(math.log10(self.chance(tuple(tokens[max(0, i - self.order + 1) : i]), t)) for i, t in enumerate(tokens))
 
 
 def test_scores_of_odd_rows(odd_docs, no_docs):
