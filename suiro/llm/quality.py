@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from suiro.llm.buffers import row_ranges, text_buffer
+from suiro.llm.buffers import row_ranges, run_hashes, text_buffer
 from suiro.llm.storage import keep_rows, row_key
 from suiro.sources.tables import scan
 
@@ -45,7 +45,7 @@ def slots(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         edge[bounds] = True
         first = np.flatnonzero(solid & (edge[:-1] | ~np.concatenate([[False], solid[:-1]])))
         last = np.flatnonzero(solid & (edge[1:] | ~np.concatenate([solid[1:], [False]]))) + 1
-        words = _word_hashes(text, first, last)
+        words = run_hashes(raw, first, last)
         owners = owner[first]
         pairs = (words[:-1] * BASE + words[1:])[owners[:-1] == owners[1:]]
         hashed = [(h * MIX >> np.uint64(64 - BITS)).astype(np.int64) for h in (words, pairs)]
@@ -56,14 +56,6 @@ def slots(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         )
 
 
-def _word_hashes(text: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash of each byte run ``text[first:last]``, alike wherever the run stands."""
-    powers = np.cumprod(np.full(len(text) + 1, BASE, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((text + np.uint32(1)).astype(np.uint64) * powers[:-1])])
-    # scaled by the power that every run lacks up to the buffer's end
-    return (sums[last] - sums[first]) * powers[len(text) - first]
-
-
 @dataclass(frozen=True)
 class QualityModel:
     """What each slot adds to the score of each class, and the scores of an empty text."""

@@ -52,6 +52,14 @@ def test_quality_of_held_out_texts(prose, odd_docs, no_docs):
     assert {r.score for r in quality.score(no_docs.unionByName(odd_docs), unlearned).collect()} == {0.5}
 
 
+def test_quality_of_a_text_is_the_same_alone_and_among_others(prose):
+    model = quality.fit(prose, prose.select("doc_id", "quality"))
+    together = {r.doc_id: r.score for r in quality.score(prose.coalesce(1), model).collect()}
+    for i in (0, 7, 120):
+        (alone,) = quality.score(prose.where(f"doc_id = {i}"), model).collect()
+        assert alone.score == pytest.approx(together[i], abs=1e-12)
+
+
 @pytest.mark.parametrize("frequent", [2.0**-17, 0.02, 1.0])
 def test_scores_match_counts_and_sum_to_one(spark, frequent):
     # Made-up texts over a few words, so that every order has frequent n-grams.
