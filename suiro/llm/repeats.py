@@ -1,9 +1,11 @@
 """Removal of text that repeats within or across documents.
 
-Texts are cut into units: sentences, lines or paragraphs.  A unit is compared
-in lower case with single spaces, by a 128-bit digest.  Of equal units the one
-in the first document, at the first offset, stays; the others are cut out.
-Only digests, identifiers and offsets are grouped, and only the spans to cut
+A passage repeats if it has ``min_words`` words or more in common with an
+earlier place, compared in lower case whatever white space is between them.
+Where sentences and lines begin plays no part in finding it.  Every window of
+``min_words`` words is hashed; of equal windows the one in the first document,
+at the first word, stays, and the words of all others are cut out.  Only
+hashes, identifiers and word numbers are grouped, and only the windows to cut
 travel back to the texts.
 """
 
@@ -12,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -20,99 +23,153 @@ from pyspark.sql import functions as F
 from suiro.llm.storage import row_key, stored
 from suiro.sources.tables import scan
 
-UNITS = {
-    "sentence": re.compile(r"[^\n.!?]+(?:[.!?]+(?=\s|$)|\n|$|[.!?]+)"),
-    "line": re.compile(r"[^\n]+"),
-    "paragraph": re.compile(r"(?:[^\n]+\n?)+"),
-}
+WORD = re.compile(r"\S+")
+SENTENCE_END = re.compile(r"[.!?]$")
+BASE = np.uint64(0x9E3779B97F4A7C15)
+CACHED = 1 << 18
 
 
-def digests(docs: DataFrame, id_col: str, text_col: str, unit: str, min_words: int) -> DataFrame:
-    """``(id, key, start, length, high, low)`` per unit of ``min_words`` words or more; offsets count code points."""
-    pattern = UNITS[unit]
+class WordHashes(dict):
+    """64-bit hashes of words; remembers a bounded number of them."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= CACHED:
+            self.clear()
+        found = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+        return found
+
+
+def windows(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
+    """``(id, key, start, hash, steady)`` per run of ``size`` words; ``start`` counts words.
+
+    ``steady`` marks the inside of one word said over and over, which would
+    otherwise repeat itself at every word.
+    """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in batches:
             for i in range(0, len(batch), 256):
                 part = batch.slice(i, min(256, len(batch) - i))
-                row, start, length, high, low = [], [], [], [], []
-                for n, text in enumerate(part.column(2).to_pylist()):
-                    for found in pattern.finditer(text or ""):
-                        words = found.group().lower().split()
-                        if len(words) < min_words:
-                            continue
-                        digest = xxhash.xxh3_128_intdigest(" ".join(words).encode("utf-8", "surrogatepass"))
-                        row.append(n)
-                        start.append(found.start())
-                        length.append(found.end() - found.start())
-                        high.append((digest >> 64) - (1 << 63))
-                        low.append((digest & ((1 << 64) - 1)) - (1 << 63))
-                rows = pa.array(row, pa.int64())
+                row, start, found, steady = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
+                for n, text in enumerate(part.column(2)):
+                    words = (text.as_py() or "").lower().split()
+                    count = len(words) - size + 1
+                    if count < 1:
+                        continue
+                    each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+                    whole = np.zeros(count, np.uint64)
+                    for k in range(size):
+                        whole = whole * BASE + each[k : k + count]
+                    # how many of the words before each place equal their predecessor
+                    same = np.concatenate([[0, 0], np.cumsum(each[1:] == each[:-1])])
+                    begin = np.arange(count)
+                    row.append(np.full(count, n))
+                    start.append(begin.astype(np.int32))
+                    found.append(whole)
+                    steady.append((begin > 0) & (same[begin + size] - same[begin] == size))
+                rows = pa.array(np.concatenate(row))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0).take(rows),
                         part.column(1).take(rows),
-                        *(pa.array(v, pa.int32()) for v in (start, length)),
-                        *(pa.array(v, pa.int64()) for v in (high, low)),
+                        pa.array(np.concatenate(start)),
+                        pa.array(np.concatenate(found).view(np.int64)),
+                        pa.array(np.concatenate(steady)),
                     ],
-                    ["id", "key", "start", "length", "high", "low"],
+                    ["id", "key", "start", "hash", "steady"],
                 )
 
     source = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(of, f"id {id_type}, key bigint, start int, length int, high bigint, low bigint")
+    return source.mapInArrow(of, f"id {id_type}, key bigint, start int, hash bigint, steady boolean")
 
 
-def repeated_spans(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", unit: str = "sentence", min_words: int = 8
-) -> DataFrame:
-    """``(id, key, start, length, first_id)`` for every unit that repeats an earlier one.
+def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8) -> DataFrame:
+    """``(key, start, first_id)`` for every window that repeats an earlier one.
 
-    Earlier means a smaller identifier (null first), then a smaller offset.
+    Earlier means a smaller identifier (null first), then a smaller word
+    number.  Within a document, windows that overlap don't repeat each other.
     """
-    units = stored(digests(docs, id_col, text_col, unit, min_words), "units")
-    place = F.struct("id", "key", "start")
-    firsts = units.groupBy("high", "low").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    found = windows(docs, id_col, text_col, min_words)
+    often = stored(found.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "often")
+    again = stored(found.join(often, "hash", "left_semi"), "again")
+    firsts = again.groupBy("hash").agg(F.min(F.struct("id", "key", "start")).alias("first"))
+    inside = (F.col("start") >= F.col("first.start") + min_words) & ~F.col("steady")
     return (
-        units.join(firsts, ["high", "low"])
-        .where(place != F.col("first"))
-        .select("id", "key", "start", "length", F.col("first.id").alias("first_id"))
+        again.join(firsts, "hash")
+        .where((F.col("key") != F.col("first.key")) | inside)
+        .select("key", "start", F.col("first.id").alias("first_id"))
     )
 
 
-def drop_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", unit: str = "sentence", min_words: int = 8
-) -> DataFrame:
+def cut_spans(text: str, starts: list[int], size: int, least: int = 3) -> list[tuple[int, int]]:
+    """``(start, length)`` in code points of the passages that the windows at ``starts`` cover.
+
+    Fewer than ``least`` words of a sentence that goes on outside the passage
+    stay with it: so few agree by chance.
+    """
+    words = [found.span() for found in WORD.finditer(text)]
+    # where sentences begin, the end of the text included
+    begins = [0]
+    for i in range(1, len(words)):
+        before = text[words[i - 1][1] - 1 : words[i][0]]
+        if SENTENCE_END.search(before[0]) or "\n" in before:
+            begins.append(i)
+    begins = np.array([*begins, len(words)])
+    runs: list[list[int]] = []
+    for start in starts:
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = start + size
+        else:
+            runs.append([start, start + size])
+    spans = []
+    for a, b in runs:
+        after, before = int(begins[np.searchsorted(begins, a)]), int(begins[np.searchsorted(begins, b, side="right") - 1])
+        first = after if after - a < least and after < b else a
+        last = before if b - before < least and before > first else b
+        at = words[first - 1][1] if first else 0
+        spans.append((at, words[last - 1][1] - at))
+    return spans
+
+
+def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8) -> DataFrame:
     """The documents that repeat something, without what they repeat.
 
     Columns: ``id_col``, ``text_col`` (what is left), ``removed`` (start and
     length in the original text, in order) and ``first_ids`` (documents that
-    keep the removed units).  Documents that aren't returned stay as they are;
-    null and empty texts never repeat.  Rows repeated with the same identifier
-    and text count as one document.
+    keep the removed passages).  Documents that aren't returned stay as they
+    are; null and empty texts never repeat.  Rows repeated with the same
+    identifier and text count as one document.
     """
-    spans = repeated_spans(docs, id_col, text_col, unit, min_words)
-    cuts = spans.groupBy("key").agg(
-        F.sort_array(F.collect_set(F.struct("start", "length"))).alias("removed"),
-        F.sort_array(F.collect_set("first_id")).alias("first_ids"),
+    cuts = repeated_windows(docs, id_col, text_col, min_words).groupBy("key").agg(
+        F.sort_array(F.collect_set("start")).alias("starts"), F.sort_array(F.collect_set("first_id")).alias("first_ids")
     )
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("key"))
-    marked = source.join(cuts, "key").dropDuplicates(["key"]).select("id", "text", "removed", "first_ids")
+    marked = source.join(cuts, "key").dropDuplicates(["key"]).select("id", "text", "starts", "first_ids")
+    removed_type = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left = []
-            for text, removed in zip(batch.column(1), batch.column(2), strict=True):
+            left, removed = [], []
+            for text, starts in zip(batch.column(1), batch.column(2), strict=True):
                 whole, parts, at = text.as_py(), [], 0
-                for span in removed.as_py():
-                    parts.append(whole[at : span["start"]])
-                    at = span["start"] + span["length"]
+                spans = cut_spans(whole, starts.as_py(), min_words)
+                for start, length in spans:
+                    parts.append(whole[at:start])
+                    at = start + length
                 left.append("".join([*parts, whole[at:]]))
-            yield batch.set_column(1, "text", pa.array(left, pa.string()))
+                removed.append([{"start": start, "length": length} for start, length in spans])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(left, pa.string()), pa.array(removed, removed_type), batch.column(3)],
+                ["id", "text", "removed", "first_ids"],
+            )
 
-    return marked.mapInArrow(of, marked.schema).withColumnsRenamed({"id": id_col, "text": text_col})
+    id_type = marked.schema["id"].dataType.simpleString()
+    result = f"id {id_type}, text string, removed array<struct<start: int, length: int>>, first_ids array<{id_type}>"
+    return marked.mapInArrow(of, result).withColumnsRenamed({"id": id_col, "text": text_col})
 
 
 def documents_with_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """Stored documents that repeat sentences of earlier ones, with those sentences cut out."""
+    """Stored documents that repeat passages of earlier ones, with those passages cut out."""
     return drop_repeats(scan(spark, root, "documents", ["doc_id", "text"]))

@@ -111,3 +111,24 @@ def test_repeated_sentences_leave_later_documents(spark, odd_docs, no_docs):
     changed = {r.doc_id for r in repeats.drop_repeats(odd_docs).collect()}
     assert changed == {1, 2}  # the first text repeats its own sentence
     assert repeats.drop_repeats(no_docs).count() == 0
+
+
+def test_repeated_passages_go_whole_wherever_sentences_begin(spark):
+    # Made-up prose: short sentences only, a passage inside longer sentences, and one that begins and ends in mid-sentence.
+    short = "Rain fell. Nobody came. The shop was shut. We went home."
+    inner = "the lamp above the harbour gate burned all night"
+    ragged = "carried the heavy chest up the stairs. Then it rained. They left the house before the morning bell"
+    rows = [
+        (1, f"It began early. {short} That was Monday."),
+        (2, f"Another tale. {short} So it ended."),
+        (3, f"Some say {inner} and others do not."),
+        (4, f"My aunt swore {inner} until the war."),
+        (5, f"Two brothers {ragged} rang."),
+        (6, f"Old servants {ragged} had called."),
+    ]
+    found = {r.doc_id: r for r in repeats.drop_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert {i: (r.text, r.first_ids) for i, r in found.items()} == {
+        2: ("Another tale. So it ended.", [1]),
+        4: ("My aunt swore until the war.", [3]),
+        6: ("Old servants had called.", [5]),
+    }
