@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from suiro.functions.embed import with_bigram_embedding
 from suiro.functions.jsonfn import document_titles, hit_titles, hits_to_json, result_ids
 from suiro.functions.text import profile_query, trim_query
-from suiro.functions.timefn import epoch_seconds, epoch_to_iso as iso_text
+from suiro.functions.timefn import epoch_seconds, epoch_to_iso as iso_text, utc
 from suiro.operators import cdc, knn
 from suiro.operators.ranking import global_row_number
 from suiro.plans import users
@@ -173,6 +173,41 @@ def query_demand(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+FIRST_PUBLICATION = utc("2024-01-02T00:00:00Z")
+
+
+def replay(requests: DataFrame, collection: DataFrame, n: int = N_HITS, n_days_ago: int = N_DAYS_AGO) -> DataFrame:
+    """What each logged search found in the collection published at its time.
+
+    Batch ``b`` of the collection was published ``b`` days after
+    ``FIRST_PUBLICATION``.  A search sees the latest version published by then
+    and, in it, items published within the ``n_days_ago`` days before the
+    search or later.  Later batches never change the hits of earlier searches.
+    """
+    spark = requests.sparkSession
+    batches = sorted(r[0] for r in collection.select("batch_id").distinct().collect())  # one per publication
+    asked = F.unix_micros("requested_at")
+    day = F.floor((asked - epoch_seconds(FIRST_PUBLICATION) * 1_000_000) / (86_400 * 1_000_000))
+    current, versions = None, []
+    for number in range(batches[0], batches[-1] + 1) if batches else ():
+        current = number if number in set(batches) else current
+        versions.append((number, current))
+    published = F.broadcast(spark.createDataFrame(versions, "_day bigint, version bigint"))
+    timed = (
+        requests.select("request_id", "query_embedding", F.least(day, F.lit(batches[-1] if batches else 0)).alias("_day"), asked.alias("_asked"))
+        .join(published, "_day")
+        # whole seconds: an item is later than a fraction if it is later than its floor
+        .withColumn("after", F.floor(F.col("_asked") / 1_000_000) - n_days_ago * 86_400)
+    )
+    return knn.knn_as_of(timed, collection, n, "request_id", "query_embedding").select("request_id", "rank", "version", "id", "distance")
+
+
+def search_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every logged search against the collection as it was published then."""
+    pin_utc(spark)
+    return replay(tables.scan(spark, root, "search_requests", ["request_id", "requested_at", "query_embedding"]), vectors(spark, root))
+
+
 # ----------------------------------------------------------- popularity
 
 
@@ -241,10 +276,14 @@ def recommend(
     """
     distinct = embed(queries.select(query_col).distinct(), query_col, "_v")
     embedded_items = embed(items.select("id", "title", "published_at"), "title", "embedding")
-    hits = knn.knn_join(distinct.where(F.col(query_col).isNotNull()), embedded_items, n, query_col, "_v")
-    results = hits_as_json(hits, embedded_items, query_col)
-    return distinct.join(results, query_col, "left").select(
-        query_col, F.when(F.col("_v").isNotNull(), F.coalesce("result", F.lit("[]"))).alias("result")
+    return nearest_as_json(distinct, query_col, "_v", embedded_items, n)
+
+
+def nearest_as_json(queries: DataFrame, key: str, vector: str, items: DataFrame, n: int = N_HITS) -> DataFrame:
+    """``(key, result)``: the JSON of the ``n`` nearest embedded items per query; null without a vector."""
+    hits = knn.knn_join(queries.where(F.col(key).isNotNull()), items, n, key, vector)
+    return queries.join(hits_as_json(hits, items, key), key, "left").select(
+        key, F.when(F.col(vector).isNotNull(), F.coalesce("result", F.lit("[]"))).alias("result")
     )
 
 
@@ -331,6 +370,24 @@ SELECT request_id, CAST(rank AS INTEGER) AS rank, id, distance FROM (
 WHERE rank <= 3"""
 )
 
+SEARCH_REPLAY_SQL = (
+    """
+WITH requests AS (
+  SELECT request_id, requested_at, query_embedding,
+         (SELECT max(batch_id) FROM news_vectors
+          WHERE TIMESTAMPTZ '2024-01-02 00:00:00+00' + batch_id * INTERVAL 24 HOURS <= requested_at) AS version
+  FROM search_requests WHERE query_embedding IS NOT NULL),
+scored AS (
+  SELECT r.request_id, r.version, i.id, """
+    + _PAIR_DISTANCES.format(a="r.query_embedding", b="i.embedding")
+    + """ AS distance
+  FROM requests r JOIN news_vectors i
+    ON i.batch_id <= r.version AND i.published_at > epoch(r.requested_at) - 3 * 86400)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, version, id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY distance, id) AS rank FROM scored)
+WHERE rank <= 3"""
+)
+
 RELATED_ARTICLES_SQL = (
     """
 WITH items AS (SELECT id, embedding FROM news_vectors WHERE published_at > 1711648800),

@@ -93,8 +93,19 @@ def append(df: DataFrame, path: str) -> None:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small marker file (used to record committed batches)."""
-    fs, jpath = file_system(spark, path)
-    out = fs.create(jpath, True)
+    """Write a small marker file, such as a table's pointer or a committed batch.
+
+    The text goes to a new file that then takes the marker's place, so a
+    reader finds the old text or the new one, never an empty file.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, target = file_system(spark, path)
+    written = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(written, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(written), fs.makeQualified(target), options)
