@@ -44,11 +44,9 @@ class Vocabulary:
     """Tokens by id, and the rank of every pair of tokens that merges into a token."""
 
     def __init__(self, ranks: bytes, pattern: str = PATTERN):
-        ids = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
-        self.size = max(ids.values()) + 1
-        self.tokens = [b""] * self.size
-        for token, rank in ids.items():
-            self.tokens[rank] = token
+        ids = read_tokens(ranks)
+        self.tokens = token_list(ids)
+        self.size = len(self.tokens)
         self.of_byte = np.array([ids[bytes([b])] for b in range(256)], np.int64)
         pairs = {
             ids[token[:cut]] * self.size + ids[token[cut:]]: rank
@@ -153,7 +151,30 @@ class Vocabulary:
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed token ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return decode_ids(self.tokens, ids)
+
+
+def decode_ids(tokens: list[bytes], ids: bytes) -> bytes:
+    """The bytes that packed token ids stand for, by the list of tokens."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def read_tokens(ranks: bytes) -> dict[bytes, int]:
+    """The id of each token of a rank file."""
+    return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
+
+
+def token_list(ids: dict[bytes, int]) -> list[bytes]:
+    """Tokens by id."""
+    tokens = [b""] * (max(ids.values()) + 1)
+    for token, rank in ids.items():
+        tokens[rank] = token
+    return tokens
+
+
+@lru_cache(maxsize=2)
+def _token_list(ranks: bytes) -> list[bytes]:
+    return token_list(read_tokens(ranks))
 
 
 @lru_cache(maxsize=2)
@@ -161,51 +182,58 @@ def _vocabulary(ranks: bytes, pattern: str) -> Vocabulary:
     return Vocabulary(ranks, pattern)
 
 
-def _map_column(df: DataFrame, source: str, out: str, pieces: Callable[[pa.Array], Iterator[list[bytes]]]) -> DataFrame:
-    """``df`` with a binary column ``out`` made from ``source``; batches stay bounded in bytes."""
-    if out in df.columns:
-        raise ValueError(f"the table has a column {out} already")
+def _map_column(df: DataFrame, source: str, out: list[str], pieces: Callable[[pa.Array], Iterator[list[list[bytes]]]]) -> DataFrame:
+    """``df`` with binary columns ``out`` made from ``source``; batches stay bounded in bytes."""
+    if taken := set(out) & set(df.columns):
+        raise ValueError(f"the table has a column {taken.pop()} already")
     place = df.columns.index(source)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
             for made in pieces(batch.column(place)):
-                part = batch.slice(first, len(made))
-                first += len(made)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(made, pa.binary())], [*batch.schema.names, out])
+                part = batch.slice(first, len(made[0]))
+                first += len(made[0])
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, *(pa.array(values, pa.binary()) for values in made)], [*batch.schema.names, *out]
+                )
 
-    return df.mapInArrow(of, df.select("*", F.lit(b"").alias(out)).schema)
+    return df.mapInArrow(of, df.select("*", *(F.lit(b"").alias(name) for name in out)).schema)
 
 
-def encode(df: DataFrame, ranks: bytes, text_col: str = "text", out: str = "ids", pattern: str = PATTERN) -> DataFrame:
+def encode(
+    df: DataFrame, ranks: bytes, text_col: str = "text", out: str = "ids", pattern: str = PATTERN, decoded: str | None = None
+) -> DataFrame:
     """``df`` with the packed token ids of ``text_col`` in ``out``.
 
     Special tokens are ordinary text.  A null or empty text has no tokens.
-    Fails if ``df`` has a column named ``out``.
+    With ``decoded`` the ids are decoded again into a column of that name, to
+    check the round trip without a second pass.  Fails if ``df`` has a column
+    of either name.
     """
     shared = df.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file, about a megabyte
 
-    def pieces(column: pa.Array) -> Iterator[list[bytes]]:
+    def pieces(column: pa.Array) -> Iterator[list[list[bytes]]]:
         vocabulary = _vocabulary(shared.value, pattern)
         _, offsets = text_buffer(column)
         for a, b in row_ranges(offsets, CHUNK_BYTES, len(column)):
-            yield vocabulary.encode([text or "" for text in column.slice(a, b - a).to_pylist()])
+            ids = vocabulary.encode([text or "" for text in column.slice(a, b - a).to_pylist()])
+            yield [ids, [decode_ids(vocabulary.tokens, i) for i in ids]] if decoded else [ids]
 
-    return _map_column(df, text_col, out, pieces)
+    return _map_column(df, text_col, [out, decoded] if decoded else [out], pieces)
 
 
 def decode(df: DataFrame, ranks: bytes, ids_col: str = "ids", out: str = "decoded") -> DataFrame:
     """``df`` with the UTF-8 bytes of the packed token ids of ``ids_col`` in ``out``; null ids give none."""
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
-    def pieces(column: pa.Array) -> Iterator[list[bytes]]:
-        vocabulary = _vocabulary(shared.value, PATTERN)
+    def pieces(column: pa.Array) -> Iterator[list[list[bytes]]]:
+        tokens = _token_list(shared.value)
         _, offsets = text_buffer(column)
         for a, b in row_ranges(offsets, CHUNK_BYTES, len(column)):
-            yield [vocabulary.decode(ids or b"") for ids in column.slice(a, b - a).to_pylist()]
+            yield [[decode_ids(tokens, ids or b"") for ids in column.slice(a, b - a).to_pylist()]]
 
-    return _map_column(df, ids_col, out, pieces)
+    return _map_column(df, ids_col, [out], pieces)
 
 
 def unpack(ids: bytes) -> list[int]:
@@ -220,8 +248,7 @@ def tokenized_documents(spark: SparkSession, root: str, tokenizers: str | None =
     named by the environment variable TOKENIZER_DIR.
     """
     ranks = read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    ids = encode(scan(spark, root, "documents", ["doc_id", "text"]), ranks).drop("text")
-    return decode(ids, ranks).select(
+    return encode(scan(spark, root, "documents", ["doc_id", "text"]), ranks, decoded="decoded").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

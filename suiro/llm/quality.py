@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from suiro.llm.buffers import row_ranges, run_hashes, text_buffer
-from suiro.llm.storage import keep_rows, row_key
 from suiro.sources.tables import scan
 
 BITS = 16
@@ -141,27 +140,31 @@ def fit(
     return train(samples, np.array(classes, int))
 
 
+def text_scores(column: pa.Array, model: QualityModel) -> np.ndarray:
+    """Probability of label 1 of each text."""
+    gain = (model.weights[:, 1] - model.weights[:, 0]).astype(np.float64)
+    start = float(model.bias[1] - model.bias[0])
+    scores = [np.zeros(0)]
+    for owner, slot, rows in slots(column):
+        sums = np.bincount(owner, gain[slot], rows)
+        scores.append(1 / (1 + np.exp(-start - sums / np.maximum(1, np.bincount(owner, minlength=rows)))))
+    return np.concatenate(scores)
+
+
 def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``score`` (probability of label 1) and ``key`` per document.
+    """``id_col`` and ``score`` (probability of label 1) per document.
 
     Null and empty texts have no features and get the score of the bias alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # SIZE x classes floats
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gain = (shared.value.weights[:, 1] - shared.value.weights[:, 0]).astype(np.float64)
-        start = float(shared.value.bias[1] - shared.value.bias[0])
         for batch in batches:
-            scores = [np.zeros(0)]
-            for owner, slot, rows in slots(batch.column(2)):
-                sums = np.bincount(owner, gain[slot], rows)
-                scores.append(1 / (1 + np.exp(-start - sums / np.maximum(1, np.bincount(owner, minlength=rows)))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(np.concatenate(scores))], ["id", "key", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(text_scores(batch.column(1), shared.value))], ["id", "score"])
 
-    source = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    found = source.mapInArrow(of, f"id {id_type}, key bigint, score double")
-    return found.select(F.col("id").alias(id_col), "score", "key")
+    return source.mapInArrow(of, f"id {id_type}, score double").withColumnRenamed("id", id_col)
 
 
 def fifth(id_col: str = "doc_id") -> Column:
@@ -169,10 +172,19 @@ def fifth(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(5)) == 0, F.lit(False))
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
-    """``docs`` without documents scored below ``least`` by a model learned from their own labels."""
-    scores = score(docs, fit(docs, labels.where(~fifth())))
-    return keep_rows(docs, scores.where(F.col("score") >= least).select(F.col("doc_id").alias("id"), "key"))
+def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.3, text_col: str = "text") -> DataFrame:
+    """``docs`` without rows scored below ``least`` by a model learned from their own labels.
+
+    Every row is judged by itself, so equal rows stay or go together.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels.where(~fifth()), text_col=text_col))
+    place = docs.columns.index(text_col)
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(text_scores(batch.column(place), shared.value) >= least))
+
+    return docs.mapInArrow(of, docs.schema)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

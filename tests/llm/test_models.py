@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from suiro.llm import langid, quality, scoring
 
@@ -39,6 +40,16 @@ def test_language_of_held_out_texts(prose, odd_docs, no_docs):
     assert {r.lang_pred for r in langid.detect(odd_docs, unknowing).collect()} == {"und"}
 
 
+def test_dropping_low_quality_keeps_every_good_row(prose, no_docs):
+    # made-up copies that differ in a column other than the text
+    rows = prose.unionByName(prose.withColumn("lang", F.lit("copy")))
+    labels = prose.select("doc_id", "quality")
+    left = quality.drop_low_quality(rows, labels).collect()
+    good = {r.doc_id for r in quality.score(prose, quality.fit(prose, labels.where(~quality.fifth()))).where("score >= 0.3").collect()}
+    assert sorted(r.doc_id for r in left) == sorted([*good, *good]) and 0 < len(good) < 240
+    assert quality.drop_low_quality(no_docs, labels).count() == 0
+
+
 def test_quality_of_held_out_texts(prose, odd_docs, no_docs):
     labels = prose.select("doc_id", "quality")
     model = quality.fit(prose, labels.where("doc_id % 3 <> 0"))

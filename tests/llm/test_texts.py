@@ -23,11 +23,12 @@ def test_ids_equal_those_of_tiktoken(odd_docs, no_docs, ranks):
     docs = odd_docs.drop("ids")
     extra = ["a\x1cb \x1f c", "  lead  and trail  ", "<|endoftext|>", "naïve space ½ ٣ 数字 \U0001f600", "aaaaaaaaab" * 40, "I'LL i'll 'sit"]
     more = docs.limit(1).withColumn("text", F.explode(F.array(*map(F.lit, extra))))
-    rows = bpe.decode(bpe.encode(docs.unionByName(more), ranks), ranks).collect()
+    rows = bpe.decode(bpe.encode(docs.unionByName(more), ranks, decoded="checked"), ranks).collect()
     assert len(rows) == docs.count() + len(extra)
     for row in rows:
         assert bpe.unpack(row.ids) == theirs.encode_ordinary(row.text or "")
         assert row.decoded == (row.text or "").encode()
+        assert row.checked == row.decoded
     assert bpe.encode(no_docs.drop("ids"), ranks).count() == 0
     with pytest.raises(ValueError, match="ids already"):
         bpe.encode(odd_docs, ranks)
