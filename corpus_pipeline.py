@@ -41,7 +41,7 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def encoding_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packed token ids of each document; ``intact`` tells whether they decode to its text."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), ranks), ranks)
+    decoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), ranks, decoded="decoded")
     text = F.coalesce("text", F.lit("")).cast("binary")
     count = (F.octet_length("ids") / 4).cast("long")
     return decoded.select("doc_id", "lang", "source", count.alias("n_tokens"), "ids", (F.col("decoded") == text).alias("intact"))
