@@ -12,14 +12,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import FloatType, StringType, StructField, StructType, TimestampType
 
 from suiro.functions.timefn import local_date, local_day_bounds, report_day, ts_lit
 from suiro.operators import cdc, merge
 from suiro.plans import users
 from suiro.plans.common import AS_OF, REPORT_TZ
-from suiro.session import checkpointed, pin_utc, run_dir
+from suiro.session import lasting_dir, pin_utc
 from suiro.sources import forecasts, tables
+from suiro.streaming.weather import WeatherMerger
 
 WEATHER_SCHEMA = StructType(
     [
@@ -258,53 +259,33 @@ def weather_merge_metrics(spark: SparkSession, root: str) -> DataFrame:
     return tables.publish(counts, "weather_merge_metrics")
 
 
-APPLIED_SCHEMA = StructType(
-    [StructField("fetched_at", TimestampType()), StructField("location_index", LongType())]
-)
-
+def merged_forecasts(spark: SparkSession, root: str, home: str | None = None) -> WeatherMerger:
+    """The stored weather table of ``root`` after merging the forecast responses not merged before.
 
-def ingest_forecasts(
-    spark: SparkSession, base: str, target: DataFrame, responses: DataFrame, locations: DataFrame, run_name: str
-) -> DataFrame:
-    """Merge forecast responses not applied before into ``target``, run by run.
-
-    The keys of applied responses are kept in ``{base}/applied_responses``;
-    responses found there are skipped, so re-applying the same responses
-    (a replay, or a response landed twice) changes nothing.  Rejected
-    responses are counted per run, inserted and updated rows are recorded
-    per run, and the merged table is written to ``{base}/{run_name}``.
+    The table, the responses applied and their counts are kept in ``home``, by
+    default a folder of the shared work folder that belongs to ``root``.  The
+    first call starts from the landed weather; every call rewrites only the
+    days that new responses cover.
     """
-    applied_path = f"{base}/applied_responses"
-    applied = tables.ensure_table(spark, applied_path, APPLIED_SCHEMA)
-    fresh = checkpointed(forecasts.distinct_responses(responses).join(applied, ["fetched_at", "location_index"], "left_anti"))
-    checked = forecasts.with_verdict(fresh, locations)
-    folded = checkpointed(
-        merge.fold_upserts(target, forecasts.unpack(checked), KEYS, VALUES, run="fetched_at", changed="all")
-    )
-    runs = merge.fold_run_counts(folded)
-    rejected = (
-        checked.where(F.col("verdict") != "ok")
-        .groupBy(F.col("fetched_at").alias("run"))
-        .agg(F.count(F.lit(1)).alias("rejected_responses"))
-    )
-    tables.overwrite(runs.join(rejected, "run", "full").na.fill(0), f"{base}/{run_name}_runs")
-    merged = tables.overwrite(folded.select(*KEYS, *VALUES), f"{base}/{run_name}")
-    tables.append(fresh.select("fetched_at", "location_index"), applied_path)
-    return merged
+    pin_utc(spark)
+    home = home or lasting_dir(spark, "weather_flow", root)
+    initial = spark.createDataFrame([], WEATHER_SCHEMA).unionByName(weather_table(spark, root))
+    merger = WeatherMerger(spark, home, tables.scan(spark, root, "locations"), initial)
+    merger.apply(tables.scan(spark, root, "forecast_responses"), merger.state.latest())
+    return merger
 
 
-def weather_ingest_merge(spark: SparkSession, root: str) -> DataFrame:
+def weather_ingest_merge(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Merge every usable forecast response, run by run, into the weather table.
 
-    Creates the table when absent (declared schema), skips responses
-    already applied, counts rejected responses per run, records inserted
-    and updated rows per run, and writes the merged table to a new folder
-    (a table is never rewritten while it is read).
+    A response is applied once, however often it is handed in.
     """
-    base = run_dir(spark, "weather")
-    target = tables.ensure_table(spark, f"{base}/weather_v0", WEATHER_SCHEMA).unionByName(weather_table(spark, root))
-    responses = tables.scan(spark, root, "forecast_responses")
-    return ingest_forecasts(spark, base, target, responses, tables.scan(spark, root, "locations"), "weather")
+    return merged_forecasts(spark, root, home).current()
+
+
+def weather_merge_runs(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """What each landed forecast response inserted, updated or had rejected when it was merged."""
+    return merged_forecasts(spark, root, home).runs()
 
 
 def seed_locations(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ session; only when it is unset (a bare local session) does
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -65,6 +66,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/suiro/{job}/{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The folder in which ``job`` keeps what it remembers of the tables below ``root`` between runs."""
+    return f"{work_dir(spark)}/suiro/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def checkpointed(df):
     """Cut ``df``'s lineage with a reliable checkpoint under the work folder.
 

@@ -53,6 +53,14 @@ def with_verdict(responses: DataFrame, locations: DataFrame, values: tuple[str,
     return rs.withColumn("verdict", verdict)
 
 
+def rejected(values: tuple[str, ...] = VALUE_COLUMNS) -> Column:
+    """Whether a checked response can't be used: its location is unknown, or an array misses the axis length."""
+    fits = F.col("location").isNotNull()
+    for v in values:
+        fits = fits & F.coalesce(F.size(v).cast("bigint") == F.col("_len"), F.lit(False))
+    return ~fits
+
+
 def response_quality(checked: DataFrame) -> DataFrame:
     """Responses and axis hours per verdict."""
     return checked.groupBy("verdict").agg(

@@ -114,3 +114,25 @@ def test_weather_stream_skips_copies_in_later_batches(spark):
     merger.apply(spark.createDataFrame(runs, schema), 1)  # every run lands again
     merger.apply(spark.createDataFrame(runs, schema), 1)  # replay after a restart
     assert [(r["temperature_2m"], r["rain"]) for r in merger.current().collect()] == [(10.75, 2.0)]
+
+
+def test_forecasts_merged_in_batches_count_each_response_once(spark, tmp_path):
+    """Made-up responses: a repeated one, one of an unknown place and one with a short array."""
+    from suiro.streaming.weather import WeatherMerger
+
+    schema = "fetched_at timestamp, location_index bigint, time bigint, time_end bigint, interval bigint, temperature_2m array<float>, rain array<float>"
+
+    def response(hour, place, temperature, rain):
+        return (dt.datetime(2024, 1, 1, hour), place, 0, 7200, 3600, temperature, rain)
+
+    first = [response(1, 1, [1.0, 2.0], [0.0, 0.0]), response(1, 9, [1.0, 2.0], [0.0, 0.0])]
+    second = [first[0], response(2, 1, [5.0, 2.0], [1.0, 1.0]), response(3, 1, [5.0], [1.0, 1.0])]
+    places = spark.createDataFrame([(1, "X")], "location_index bigint, name string")
+    stored = spark.createDataFrame([(dt.datetime(1970, 1, 1, 0), "X", 9.0, 9.0)] * 2, "timestamp timestamp, location string, temperature_2m float, rain float")
+    merger = WeatherMerger(spark, f"{tmp_path}/weather", places, stored)
+    for number, batch in enumerate((first, second)):
+        for _ in range(2):  # each batch is replayed
+            merger.apply(spark.createDataFrame(batch, schema), number)
+    found = {(r.fetched_at.hour, r.location_index): (r.rejected, r.num_inserted_rows, r.num_updated_rows) for r in merger.runs().collect()}
+    assert found == {(1, 1): (False, 1, 2), (1, 9): (True, 0, 0), (2, 1): (False, 0, 2), (3, 1): (True, 0, 0)}
+    assert sorted((r.timestamp.hour, r.temperature_2m) for r in merger.current().collect()) == [(0, 5.0), (0, 5.0), (1, 2.0)]
