@@ -10,8 +10,11 @@ apply it to whole stored tables:
 * ``quality``   - quality scores from learned subword embeddings
 * ``simhash``   - near duplicates by 64-bit fingerprints
 * ``minhash``   - order-sensitive document fingerprints
-* ``repeats``   - removal of repeated sentences, lines or paragraphs
+* ``repeats``   - removal of passages that repeat earlier ones
+* ``suffixes``  - removal of every long byte string that occurs more than once
 * ``urls``      - allow and block rules over page addresses
+* ``whitening`` - whitened embeddings from an exact covariance
+* ``lexical``   - ranked search by words
 * ``scoring``   - log-probabilities under a backoff automaton
 
 ``storage``, ``buffers`` and ``components`` are shared helpers.
