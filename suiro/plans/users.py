@@ -31,9 +31,13 @@ def clean_frame(spark: SparkSession, root: str) -> DataFrame:
 def users_cdc_clean(spark: SparkSession, root: str, observation: Observation | None = None) -> DataFrame:
     """Typed change rows that pass ``valid_change_type``; repeats kept.
 
-    Pass an ``Observation`` to read the rows ``checked`` and ``dropped`` by
-    the rule once the result has been computed.
+    How many rows the rule checked and failed is published as
+    ``users_cdc_clean_counts``.  Pass an ``Observation`` to count them while
+    the result is computed instead, without a pass of their own.
     """
+    if observation is None:
+        counts = cdc.change_metrics(changes_raw(spark, root)).where(F.col("rule") == "valid_change_type")
+        tables.publish(counts, "users_cdc_clean_counts")
     return cdc.clean_changes(changes_raw(spark, root), observation=observation)
 
 
@@ -173,7 +177,7 @@ def location_population_daily(
 def approx_distinct_users_per_location(spark: SparkSession, root: str) -> DataFrame:
     """Distinct users seen per location, estimated with HyperLogLog++ (1% rsd)."""
     return (
-        users_cdc_clean(spark, root)
+        clean_frame(spark, root)
         .groupBy("location")
         .agg(F.approx_count_distinct("id", rsd=0.01).cast("double").alias("users"))
     )

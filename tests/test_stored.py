@@ -62,6 +62,9 @@ def test_dropped_changes_are_counted_and_the_rule_reaches_the_scan(spark, sf001)
     seen = Observation("valid_change_type")
     kept = users.users_cdc_clean(spark, sf001, seen).count()
     assert seen.get["checked"] - seen.get["dropped"] == kept
+    users.users_cdc_clean(spark, sf001)
+    (stored,) = tables.published(spark, "users_cdc_clean_counts").collect()
+    assert (stored.checked, stored.failed) == (seen.get["checked"], seen.get["dropped"])
     plan = users.users_current_frame(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "In(change_type" in plan.split("PushedFilters")[1]
 
