@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -132,3 +133,41 @@ def test_repeated_passages_go_whole_wherever_sentences_begin(spark):
         4: ("My aunt swore until the war.", [3]),
         6: ("Old servants had called.", [5]),
     }
+
+
+def test_removed_passages_stay_whole_in_the_documents_named(spark):
+    # Made-up texts over few words: shared passages that overlap, copies, near copies and repeats within a text.
+    chance = random.Random(5)
+    stock = [" ".join(f"w{chance.randint(0, 400)}" for _ in range(chance.randint(9, 40))) for _ in range(12)]
+    texts = [" ".join(chance.choice(stock) if chance.random() < 0.4 else f"u{chance.randint(0, 10**6)}" for _ in range(12)) for _ in range(60)]
+    texts += [texts[3], texts[3], texts[7], texts[9].upper(), "one two three", "one two three"]
+    texts += ["a b c d e f g h", "x a b c d e f g h i j k l", "e f g h i j k l"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r for r in repeats.drop_repeats(docs).collect()}
+
+    count = Counter(w for text in texts for w in eight_words(text))
+    left = [Counter(w for piece in pieces_left(t, found[i].removed if i in found else []) for w in eight_words(piece)) for i, t in enumerate(texts)]
+    for i, row in found.items():
+        for start, length in row.removed:
+            for lost in eight_words(texts[i][start : start + length]):
+                # words where two repeated passages meet may stand together only once
+                assert count[lost] == 1 or any(lost in left[keeper] for keeper in row.first_ids)
+    still = sum(left, Counter())
+    assert all(still[w] for w, n in count.items() if n > 1)
+    # nearly all repeated windows are gone from all places but one
+    assert sum(n - 1 for n in still.values()) < 0.1 * sum(n - 1 for n in count.values())
+    assert not any(all(count[w] == 1 for w in eight_words(texts[i])) for i in found)
+
+
+def eight_words(text):
+    words = text.lower().split()
+    return [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+
+
+def pieces_left(text, removed):
+    """What stands between removed passages."""
+    pieces, at = [], 0
+    for start, length in removed:
+        pieces.append(text[at:start])
+        at = start + length
+    return [*pieces, text[at:]]
