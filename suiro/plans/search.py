@@ -18,7 +18,7 @@ from suiro.functions.embed import with_bigram_embedding
 from suiro.functions.jsonfn import document_titles, hit_titles, hits_to_json, result_ids
 from suiro.functions.text import profile_query, trim_query
 from suiro.functions.timefn import epoch_seconds, epoch_to_iso as iso_text, utc
-from suiro.operators import cdc, knn
+from suiro.operators import cdc, knn, learned
 from suiro.operators.ranking import global_row_number
 from suiro.plans import users
 from suiro.plans.common import AS_OF, N_DAYS_AGO, N_HITS
@@ -65,6 +65,32 @@ def embed_titles(spark: SparkSession, root: str) -> DataFrame:
     return with_bigram_embedding(vectors(spark, root).select("id", "title"), "title").select("id", "embedding")
 
 
+def embed_titles_hosted_model(spark: SparkSession, root: str) -> DataFrame:
+    """Every title and search query in the learned model's space.
+
+    ``embedding`` is the stored vector where there is one, else that of a map
+    learned from the stored ones.  ``agreement`` is the cosine between both
+    where both exist; rows marked ``held_out``, a fifth of all texts, took no
+    part in learning, so theirs tells how good the map is.
+    """
+    titles = vectors(spark, root).select(F.lit("title").alias("kind"), "id", F.col("title").alias("text"), F.col("embedding").alias("stored"))
+    requests = tables.scan(spark, root, "search_requests", ["request_id", "query", "query_embedding"])
+    asked = requests.select(
+        F.lit("query").alias("kind"), F.col("request_id").cast("string").alias("id"), F.col("query").alias("text"), F.col("query_embedding").alias("stored")
+    )
+    held_out = F.coalesce(F.crc32("text") % 5 == 0, F.lit(False))
+    texts = titles.unionByName(asked).withColumn("held_out", held_out)
+    mapped = learned.embed(texts, "text", learned.fit(texts.where(~held_out), "text", "stored"))
+
+    def dot(a: str, b: str):
+        return F.aggregate(F.zip_with(a, b, lambda u, v: u.cast("double") * v.cast("double")), F.lit(0.0), lambda total, x: total + x)
+
+    length = F.nullif(F.sqrt(dot("stored", "stored")), F.lit(0.0))
+    return mapped.select(
+        "kind", "id", F.coalesce("stored", "mapped").alias("embedding"), "held_out", (dot("stored", "mapped") / length).alias("agreement")
+    )
+
+
 def search(items: DataFrame, q: list[float], n: int = N_HITS, as_of: dt.datetime = AS_OF, n_days_ago: int = N_DAYS_AGO) -> DataFrame:
     """One ad hoc search: the ``n`` nearest recent items to vector ``q``.
 
