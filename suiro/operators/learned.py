@@ -3,7 +3,9 @@
 The model itself can't be called from a job, but its vectors of many texts are
 stored.  Ridge regression over hashed counts of character pairs gives texts
 without a stored vector a place in the same space.  Tasks sum the normal
-equations, whose size is fixed; only their total reaches the driver.
+equations, whose size is fixed, and one task solves their total.  (Not the
+driver: in a Python process that has started a JVM, a solver that uses several
+threads can wait for ever; Spark gives the solver in a task one thread.)
 """
 
 from __future__ import annotations
@@ -54,10 +56,18 @@ def fit(known: DataFrame, text_col: str, vector_col: str) -> np.ndarray | None:
     first = usable.first()
     if first is None:
         return None
-    total = np.zeros((BUCKETS + 1, BUCKETS + 1 + len(first[1])))
-    summed = usable.mapInArrow(sums, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    total.ravel()[summed["cell"].to_numpy()] = summed["value"].to_numpy()
-    return np.linalg.solve(total[:, : BUCKETS + 1] + RIDGE * np.eye(BUCKETS + 1), total[:, BUCKETS + 1 :])
+    dimensions = len(first[1])
+
+    def solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((BUCKETS + 1, BUCKETS + 1 + dimensions))
+        for batch in batches:
+            total.ravel()[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
+        weights = np.linalg.solve(total[:, : BUCKETS + 1] + RIDGE * np.eye(BUCKETS + 1), total[:, BUCKETS + 1 :])
+        yield pa.RecordBatch.from_arrays([pa.array(list(weights))], ["weights"])
+
+    summed = usable.mapInArrow(sums, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    rows = summed.repartition(1).mapInArrow(solved, "weights array<double>").toArrow()
+    return np.array(rows["weights"].to_pylist())
 
 
 def embed(df: DataFrame, text_col: str, weights: np.ndarray | None, out: str = "mapped") -> DataFrame:
