@@ -351,7 +351,7 @@ def refresh_from_landing(
     pin_utc(spark)
     raw_path = f"{base}/users_cdc_raw"
     ingest_change_files(spark, landing_dir, raw_path, f"{base}/_checkpoints/users_cdc_raw")
-    applier = ChangeApplier(spark, f"{base}/state", as_of, buckets=buckets)
+    applier = ChangeApplier(spark, f"{base}/state", as_of, buckets=buckets, count_runs=True)
     apply_raw_stream(spark, raw_path, f"{base}/_checkpoints/apply_changes", applier.apply)
     return applier
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from suiro.operators import cdc
 from suiro.sources import tables
+from suiro.streaming import runs
 from suiro.streaming.state import BucketedState
 
 
@@ -31,12 +32,22 @@ class ChangeApplier:
     STATE_TABLES = ("users_state", "users", "users_anonymized_log", "users_anonymized")
     APPEND_TABLES = ("users_cdc_clean", "users_cdc_anonymized", "change_metrics")
 
-    def __init__(self, spark: SparkSession, root: str, as_of: dt.datetime, bucket_seconds: int = 60, buckets: int = 64):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        as_of: dt.datetime,
+        bucket_seconds: int = 60,
+        buckets: int = 64,
+        count_runs: bool = False,
+    ):
+        """``count_runs`` keeps the table ``refresh_runs``; batches then need their ``source_file``."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.state = BucketedState(spark, f"{self.root}/state", "id", buckets)
         self.as_of = as_of
         self.bucket_seconds = bucket_seconds
+        self.count_runs = count_runs
         self._schemas: dict[str, object] = {}
 
     def _schema(self, name: str, clean: DataFrame):
@@ -60,6 +71,8 @@ class ChangeApplier:
             cdc.change_metrics(batch).withColumn("batch_id", F.lit(batch_id)), f"{self.root}/change_metrics/v={batch_id}"
         )
         clean = tables.overwrite(cdc.clean_changes(batch, keep_extra=True), f"{self.root}/users_cdc_clean/v={batch_id}")
+        if self.count_runs:
+            self._count_runs(batch, batch_id)
         anon = tables.overwrite(cdc.anonymize(clean, self.as_of), f"{self.root}/users_cdc_anonymized/v={batch_id}")
         core = clean.select(*cdc.RAW_CHANGE_COLUMNS)
         batch_state = cdc.scd1_state(core)
@@ -79,11 +92,32 @@ class ChangeApplier:
             self.state.write("users_anonymized", kept.unionByName(redone), batch_id, buckets)
         self.state.commit(batch_id)
 
+    def _count_runs(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the figures of all runs as of this batch; only runs with files in it are counted anew."""
+        here = tables.overwrite(runs.file_figures(batch), f"{self.root}/file_figures/v={batch_id}").select("run").distinct()
+        first, others = batch_id, None
+        latest = self.state.latest()
+        if latest is not None:
+            before = self.spark.read.parquet(f"{self.root}/refresh_runs/v={latest}")
+            started = before.join(here, "run", "left_semi").agg(F.min("first_batch")).first()[0]
+            first = batch_id if started is None else started
+            others = before.join(here, "run", "left_anti")
+
+        def since(name: str) -> DataFrame:
+            return self.spark.read.parquet(f"{self.root}/{name}").where(F.col("v").between(first, batch_id))
+
+        clean = since("users_cdc_clean").withColumn("run", runs.run_name())
+        counted = runs.run_figures(since("file_figures").join(here, "run", "left_semi"), clean.join(here, "run", "left_semi"))
+        everything = counted if others is None else others.unionByName(counted)
+        everything.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/refresh_runs/v={batch_id}")
+
     def table(self, name: str) -> DataFrame:
         """The newest committed contents of a maintained table."""
         version = self.state.latest()
         if version is None:
             raise ValueError("no batch has been applied yet")
+        if name == "refresh_runs":
+            return self.spark.read.parquet(f"{self.root}/refresh_runs/v={version}").drop("first_batch")
         if name in self.APPEND_TABLES:
             stored = self.spark.read.parquet(f"{self.root}/{name}")
             return stored.where(F.col("v") <= version).drop("v")

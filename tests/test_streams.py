@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from suiro.operators import cdc
 from suiro.plans import users
 from suiro.session import run_dir
 from suiro.sources.changes import CHANGE_SCHEMA, read_drops, write_drop
+from suiro.streaming.changes import ChangeApplier
 from suiro.streaming.files import ingest_change_files, read_raw
 from suiro.streaming.news import VectorIndexer
 
@@ -73,6 +75,37 @@ def test_refresh_equals_batch(spark):
     assert sorted((r["checked"], r["failed"]) for r in metrics.collect()) == [(3, 0), (3, 1)]
 
 
+def test_refresh_runs_count_each_file_once(spark, monkeypatch):
+    base = run_dir(spark, "test_runs")
+    landing = f"{base}/landing"
+
+    def figures(applier):
+        return {r.run: tuple(r)[1:] for r in applier.table("refresh_runs").select("run", "files", "rows_appended", "valid_change_type_rejected", "null_key_or_sequence_rejected", "keys_touched").collect()}
+
+    # Made-up changes: a bad type without an id, a missing id, a bad time and a repeated line.
+    day = "2024-01-01T00:00:00"
+    january = [("INSERT", "a", day, "X"), ("INSERT", "a", day, "X"), ("NOOP", None, day, "X"), ("UPDATE", None, day, "X")]
+    write_drop(changes(spark, january), landing, dt.datetime(2024, 1, 5))
+    first = users.refresh_from_landing(spark, landing, base, AS_OF)
+    assert figures(first) == {"202401": (1, 4, 1, 1, 1)}
+    # the month's run goes on with a second file, while the next month's first one has landed too
+    write_drop(changes(spark, [("DELETE", "a", day, "X"), ("INSERT", "b", day, "X")]), landing, dt.datetime(2024, 1, 6))
+    write_drop(changes(spark, [("INSERT", "a", "soon", "X")]), landing, dt.datetime(2024, 2, 1))
+    want = {"202401": (2, 6, 1, 1, 2), "202402": (1, 1, 0, 1, 0)}
+    assert figures(users.refresh_from_landing(spark, landing, base, AS_OF)) == want
+    assert figures(users.refresh_from_landing(spark, landing, base, AS_OF)) == want  # nothing new
+    # a stop before the commit leaves files of a batch that its replay counts again, once
+    applier = ChangeApplier(spark, f"{base}/state", AS_OF, count_runs=True)
+    late = changes(spark, [("INSERT", "c", day, "X")]).withColumn("source_file", F.lit("20240107000000"))
+    number = applier.state.latest() + 1
+    with monkeypatch.context() as stopped:
+        stopped.setattr(applier.state, "commit", lambda _: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            applier.apply(late, number)
+    applier.apply(late, number)
+    assert figures(applier) == want | {"202401": (3, 7, 1, 1, 3)}
+
+
 def test_vector_index_replay_adds_nothing(spark):
     indexer = VectorIndexer(spark, f"{run_dir(spark, 'test_index')}/vectors")
     # Made-up news rows: a repeated url, a null url and an unparsable time.
