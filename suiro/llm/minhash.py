@@ -2,8 +2,9 @@
 
 A text's k-mers are runs of ``k`` words, numbered by occurrence, so that a
 repeated k-mer counts as often as it occurs.  Hashes of the numbered k-mers
-fall into buckets.  Each bucket selects its smallest few, puts them back into
-text order and hashes that tuple into one signature.  Texts at a small edit
+fall into buckets.  Each bucket selects its smallest few, taking what it lacks
+from the next buckets, puts them back into text order and hashes that tuple
+into one signature.  So short texts record their order too.  Texts at a small edit
 distance keep most tuples; moved passages change the order and so the tuples,
 which plain MinHash would not notice.
 
@@ -79,9 +80,11 @@ def fingerprint(df: DataFrame, text_col: str = "text", out: str = "fingerprint",
     least = F.filter(ranked, lambda x, i: (i < picked) | (_bucket(F.get(ranked, i - picked)) != _bucket(x)))
     step = _fixed(step, "__ranked", __least=least)
     least = F.col("__least")
+    # the last bucket goes on with the first
+    step = _fixed(step, __round=F.concat(least, F.slice(least, 1, picked - 1)))
 
     def entry(x: Column, i: Column) -> Column:
-        group = F.filter(F.slice(least, i + 1, picked), lambda y: _bucket(y) == _bucket(x))
+        group = F.slice("__round", i + 1, picked)
         in_order = F.sort_array(F.transform(group, lambda y: F.struct(_place(y).alias("place"), _hash(y).alias("hash"))))
         signature = F.xxhash64(F.transform(in_order, lambda y: y["hash"]))
         first = (i == 0) | (_bucket(F.get(least, i - 1)) != _bucket(x))
