@@ -209,7 +209,7 @@ def suffix_ties(members: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def bounded(df: DataFrame) -> DataFrame:
-    """A stored table marked for broadcast if it has few rows; a larger one is joined by shuffling."""
+    """A stored table of short rows, marked for broadcast if they are few; a larger one is joined by shuffling."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
@@ -232,11 +232,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     total = long.agg(F.coalesce(F.sum(size.cast("bigint")), F.lit(0))).first()[0]
     cover = Cover(length, total)
     # of equal texts, which repeat as a whole, one takes part
-    twins = long.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("keep"), F.max(size).cast("bigint").alias("end"))
-    twins = stored(twins.where("n > 1"), "twins")
-    texts = long.join(bounded(twins.select("key", "keep", "n")), "key", "left").where("n IS NULL OR id <=> keep")
-    whole = twins.select("key", F.lit(0).cast("bigint").alias("start"), "end")
-    stretches = repeated_stretches(texts.select("text", "key"), cover).unionByName(whole)
+    twins = long.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("keep"))
+    twins = bounded(stored(twins.where("n > 1"), "twins"))
+    texts = long.join(twins, "key", "left").where("n IS NULL OR id <=> keep")
+    stretches = repeated_stretches(texts.select("text", "key"), cover)
     cuts = stored(stretches.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts")), "cuts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +259,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 [batch.column(0), sizes, pa.array(kept, pa.binary()), pa.array(removed, kind)], ["id", "n_bytes", "kept", "removed"]
             )
 
-    marked = source.join(bounded(cuts), "key", "left").select("id", "text", "cuts")
+    # Stretches grow with the corpus, so they meet their texts by a shuffle.  Only
+    # long texts that occur once take part in it, and their keys are all different.
+    once = long.join(twins, "key", "left_anti").join(cuts, "key", "left").select("id", "text", "cuts")
+    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), size.cast("bigint").alias("end")))
+    copies = long.join(twins, "key", "left_semi").select("id", "text", whole.alias("cuts"))
+    short = source.where(size < length).select("id", "text", F.lit(None).cast(cuts.schema["cuts"].dataType).alias("cuts"))
+    marked = once.unionByName(copies).unionByName(short)
     kind = marked.schema["id"].dataType.simpleString()
     result = f"id {kind}, n_bytes bigint, kept binary, removed array<struct<start: bigint, length: bigint>>"
     return marked.mapInArrow(cut, result).withColumnRenamed("id", id_col)

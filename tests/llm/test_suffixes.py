@@ -50,3 +50,23 @@ def test_odd_tables(odd_docs, no_docs):
     want = plain([r.text for r in odd_docs.collect()], 200)
     assert sorted((r.n_bytes, bytes(r.kept)) for r in found) == sorted(w[:2] for w in want)
     assert suffixes.remove_repeats(no_docs).count() == 0
+
+
+def test_stretches_meet_their_texts_by_a_shuffle(spark):
+    # Made-up texts: a passage shared by different texts, a text with a copy, and a short one.
+    draw = random.Random(3)
+    shared, *own = ("".join(draw.choice("abcd") for _ in range(50)) for _ in range(6))
+    texts = [*(text + shared for text in own), own[0] + shared, "short"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    thresholds = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in thresholds:
+        spark.conf.set(name, "-1")  # as for stretches too large to broadcast
+    try:
+        found = suffixes.remove_repeats(rows, length=20)
+        got = {r.doc_id: (r.n_bytes, bytes(r.kept), tuple(map(tuple, r.removed))) for r in found.collect()}
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in thresholds:
+            spark.conf.unset(name)
+    assert [got[i] for i in range(len(texts))] == plain(texts, 20)
+    assert "SortMergeJoin" in plan
