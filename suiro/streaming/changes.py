@@ -2,11 +2,13 @@
 
 ``ChangeApplier.apply(batch, batch_id)`` is a ``foreachBatch`` function.
 Per batch it writes the clean and anonymized changes under the batch id,
-merges the batch's SCD1 winners into the stored state (tombstones kept),
-merges the batch's deduplicated changes into the stored change log, and
-recomputes history only for the ids the batch touched.  State is split into
-key buckets (:class:`suiro.streaming.state.BucketedState`), so a batch reads
-and rewrites only the buckets of the ids it carries.
+merges the batch's changes into the stored SCD1 state (tombstones kept) and
+into the stored change log, in which each change knows the next of its key.
+The current users and the history are the rows of the two that aren't
+deletes.  State is split into key buckets
+(:class:`suiro.streaming.state.BucketedState`), so a batch reads and rewrites
+only the buckets of the ids it carries.  Stored rows are shuffled once per
+batch and table: merging, ordering and writing all happen within a bucket.
 
 Every merge is a ``max`` over (sequence, delete flag, payload), which is
 associative and commutative, so the final tables do not depend on how
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from suiro.operators import cdc
@@ -41,26 +43,20 @@ class ChangeApplier:
         buckets: int = 64,
         count_runs: bool = False,
     ):
-        """``count_runs`` keeps the table ``refresh_runs``; batches then need their ``source_file``."""
+        """``count_runs`` keeps the table ``refresh_runs``; batches then need their ``source_file``.
+
+        ``bucket_seconds`` has no effect: changes are ordered within their key bucket.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
         self.state = BucketedState(spark, f"{self.root}/state", "id", buckets)
         self.as_of = as_of
-        self.bucket_seconds = bucket_seconds
         self.count_runs = count_runs
-        self._schemas: dict[str, object] = {}
-
-    def _schema(self, name: str, clean: DataFrame):
-        if not self._schemas:
-            anon = cdc.anonymize(clean, self.as_of)
-            log = cdc.scd2_log(anon)
-            self._schemas = {
-                "users_state": cdc.scd1_state(clean).schema,
-                "users": cdc.scd1_current(cdc.scd1_state(clean)).schema,
-                "users_anonymized_log": log.schema,
-                "users_anonymized": cdc.scd2_history(log).schema,
-            }
-        return self._schemas[name]
+
+    def _merged(self, table: str, rows: DataFrame, keys: list[str], buckets: list[int]) -> DataFrame:
+        """The stored rows of ``buckets`` and ``rows``, the greatest per ``keys``, with their bucket."""
+        stored = self.state.read(table, rows.schema, buckets)
+        return cdc.greatest_row(self.state.dealt(stored.unionByName(rows), buckets), ["_kb", *keys])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of raw change rows (all text, optionally with ``source_file``)."""
@@ -74,22 +70,16 @@ class ChangeApplier:
         if self.count_runs:
             self._count_runs(batch, batch_id)
         anon = tables.overwrite(cdc.anonymize(clean, self.as_of), f"{self.root}/users_cdc_anonymized/v={batch_id}")
-        core = clean.select(*cdc.RAW_CHANGE_COLUMNS)
-        batch_state = cdc.scd1_state(core)
-        buckets = self.state.touched_buckets(batch_state)
+        people = cdc.sequenced(clean, cdc.USER_PAYLOAD)
+        buckets = self.state.touched_buckets(people)
         if buckets:
-            prev_state = self.state.read("users_state", self._schema("users_state", core), buckets)
-            state = self.state.write("users_state", cdc.merge_scd1_state(prev_state, batch_state), batch_id, buckets)
+            state = self.state.write("users_state", self._merged("users_state", people, ["id"], buckets), batch_id, buckets)
             self.state.write("users", cdc.scd1_current(state), batch_id, buckets)
 
-            batch_log = cdc.scd2_log(anon.select(*[c for c in anon.columns if c != "source_file"]))
-            prev_log = self.state.read("users_anonymized_log", self._schema("users_anonymized_log", core), buckets)
-            log = self.state.write("users_anonymized_log", cdc.merge_scd2_log(prev_log, batch_log), batch_id, buckets)
-            touched = batch_log.select("id").distinct()
-            prev_hist = self.state.read("users_anonymized", self._schema("users_anonymized", core), buckets)
-            kept = prev_hist.join(touched, "id", "left_anti")
-            redone = cdc.scd2_history(log.join(touched, "id", "left_semi"), bucket_seconds=self.bucket_seconds)
-            self.state.write("users_anonymized", kept.unionByName(redone), batch_id, buckets)
+            log = self._merged("users_anonymized_log", cdc.sequenced(anon, cdc.ANON_PAYLOAD), ["id", "timestamp"], buckets)
+            following = F.lead("timestamp").over(Window.partitionBy("_kb", "id").orderBy("timestamp"))
+            log = self.state.write("users_anonymized_log", log.withColumn("__END_AT", following), batch_id, buckets)
+            self.state.write("users_anonymized", cdc.versions(log), batch_id, buckets)
         self.state.commit(batch_id)
 
     def _count_runs(self, batch: DataFrame, batch_id: int) -> None:

@@ -7,16 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from suiro.sources.changes import LANDED_SCHEMA, stream_drops
 
 
-def ingest_change_files(spark: SparkSession, landing_dir: str, raw_path: str, checkpoint: str) -> None:
+def ingest_change_files(
+    spark: SparkSession, landing_dir: str, raw_path: str, checkpoint: str, stream: DataFrame | None = None
+) -> None:
     """Drain landed change files into the raw table (append) and stop.
 
     The checkpoint records which files were read, so a rerun appends only
-    files that landed since, and a restart after a stop resumes there.
+    files that landed since, and a restart after a stop resumes there.  Making
+    a stream lists the whole folder, so a caller that ingests again and again
+    can give the ``stream_drops`` of the folder that it made the first time.
     """
-    stream = stream_drops(spark, landing_dir)
+    stream = stream_drops(spark, landing_dir) if stream is None else stream
     query = (
         stream.writeStream.format("parquet")
         .option("path", raw_path)
+        .option("compression", "zstd")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)

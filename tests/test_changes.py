@@ -157,3 +157,21 @@ def test_population_counts_sub_second_after_boundary(spark):
     pop = cdc.population_by_boundary(hist, "location", dt.datetime(2024, 1, 2), 2)
     got = {r["_boundary_index"]: r["count"] for r in pop.collect()}
     assert got == {0: 2, 1: 2}
+
+
+def test_a_batch_shuffles_stored_rows_once_per_table(spark, monkeypatch):
+    # Made-up changes of a few users, in two batches.
+    applier = ChangeApplier(spark, run_dir(spark, "test_shuffles"), AS_OF, buckets=4)
+    write, shuffles = applier.state.write, {}
+
+    def counted(table, df, version, buckets):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        shuffles[table] = plan.count("Exchange hashpartitioning") + plan.count("Exchange rangepartitioning")
+        return write(table, df, version, buckets)
+
+    monkeypatch.setattr(applier.state, "write", counted)
+    for day in (2, 1):
+        rows = [("INSERT", f"u{n}", f"2024-01-0{day}T00:00:00", "1990-01-01", *"abcde") for n in range(9)]
+        applier.apply(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cdc.RAW_CHANGE_COLUMNS)), 2 - day)
+    assert shuffles == {"users_state": 1, "users": 0, "users_anonymized_log": 1, "users_anonymized": 0}
+    assert applier.table("users_anonymized").count() == 18 and applier.table("users").count() == 9
