@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from suiro.operators import cdc
 from suiro.plans import users
 from suiro.session import run_dir
-from suiro.sources.changes import CHANGE_SCHEMA, read_drops, write_drop
+from suiro.sources.changes import CHANGE_SCHEMA, read_drops, stream_drops, write_drop
 from suiro.streaming.changes import ChangeApplier
 from suiro.streaming.files import ingest_change_files, read_raw
 from suiro.streaming.news import VectorIndexer
@@ -169,3 +169,16 @@ def test_forecasts_merged_in_batches_count_each_response_once(spark, tmp_path):
     found = {(r.fetched_at.hour, r.location_index): (r.rejected, r.num_inserted_rows, r.num_updated_rows) for r in merger.runs().collect()}
     assert found == {(1, 1): (False, 1, 2), (1, 9): (True, 0, 0), (2, 1): (False, 0, 2), (3, 1): (True, 0, 0)}
     assert sorted((r.timestamp.hour, r.temperature_2m) for r in merger.current().collect()) == [(0, 5.0), (0, 5.0), (1, 2.0)]
+
+
+def test_one_stream_serves_later_ingests(spark):
+    # Made-up changes that land in two drops after the stream of the folder was made.
+    base = run_dir(spark, "test_one_stream")
+    landing, raw = f"{base}/landing", f"{base}/raw"
+    write_drop(changes(spark, [("INSERT", "a", "2024-01-01T00:00:00", "X")]), landing, AS_OF)
+    stream = stream_drops(spark, landing)
+    for day in (0, 1, 1):
+        if day == 1 and read_raw(spark, raw).count() == 1:
+            write_drop(changes(spark, [("INSERT", "b", "2024-01-01T00:00:00", "X")]), landing, AS_OF + dt.timedelta(1))
+        ingest_change_files(spark, landing, raw, f"{base}/_checkpoint", stream)
+    assert sorted(r.id for r in read_raw(spark, raw).collect()) == ["a", "b"]
