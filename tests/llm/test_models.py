@@ -102,6 +102,25 @@ def test_ngrams_seen_twice_count_in_a_large_corpus(spark):
     assert found[1] > found[2] + 2
 
 
+def test_chunks_share_one_model(spark, monkeypatch):
+    # Made-up texts, dealt to so many chunks that most n-grams are spread over several.
+    monkeypatch.setattr(scoring, "CHUNK_BYTES", 200)
+    chance = random.Random(3)
+    texts = [" ".join(chance.choices(["a", "b", "c", "d"], [5, 3, 2, 1], k=12)) for _ in range(60)]
+    model = Backoff(texts[:50])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = scoring.score_rows(rows, F.col("doc_id") < 50).collect()
+    assert len(found) == 60 and {r.train_tokens for r in found} == {model.total}
+    for row in found:
+        assert row.score == pytest.approx(model.score(scoring.tokens(texts[row.doc_id])))
+
+
+def test_ngrams_are_counted_in_few_bytes():
+    keys = np.unique(np.random.default_rng(1).integers(0, 1 << 64, 300_000, np.uint64))
+    asked = scoring.question(0, 2, keys, (np.ones(len(keys)),), 20)
+    assert asked.nbytes < 7 * len(keys)
+
+
 class Backoff:
     """The same model by recursion over plain dictionaries."""
 
