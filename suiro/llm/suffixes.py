@@ -96,9 +96,8 @@ def repeated_ranks(texts: DataFrame, cover: Cover) -> np.ndarray:
 
         def packed() -> pa.RecordBatch:
             rank = np.sort(np.concatenate(waiting))
-            twice = np.flatnonzero(rank[1:] == rank[:-1])
             # what a task has seen twice or more goes out twice
-            rank = np.sort(np.concatenate([np.unique(rank), np.unique(rank[twice])]))
+            rank = np.concatenate([rank[:2], rank[2:][rank[2:] != rank[:-2]]])
             return by_bucket(cover, rank, rank.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :RANK_BYTES])
 
         for batch in batches:
@@ -122,7 +121,8 @@ def repeated_ranks(texts: DataFrame, cover: Cover) -> np.ndarray:
 
     sent = texts.select("text").mapInArrow(send, "bucket bigint, records binary")
     found = np.zeros((1 << cover.bucket_bits, (1 << cover.bits - cover.bucket_bits) // 8), np.uint8)
-    for row in sent.groupBy("bucket").applyInArrow(find, "bucket bigint, bits binary").toLocalIterator():
+    bits = stored(sent.groupBy("bucket").applyInArrow(find, "bucket bigint, bits binary"), "ranks", release=True)
+    for row in bits.toLocalIterator():
         found[row.bucket] = np.frombuffer(row.bits, np.uint8)
     return found.ravel()
 
@@ -236,7 +236,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     twins = bounded(stored(twins.where("n > 1"), "twins"))
     texts = long.join(twins, "key", "left").where("n IS NULL OR id <=> keep")
     stretches = repeated_stretches(texts.select("text", "key"), cover)
-    cuts = stored(stretches.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts")), "cuts")
+    cuts = stretches.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+    cuts = stored(cuts, "cuts", release=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from suiro.llm import suffixes
+from suiro.llm import repeats, suffixes
 
 
 def plain(texts: list[str | None], length: int) -> list[tuple]:
@@ -70,3 +70,21 @@ def test_stretches_meet_their_texts_by_a_shuffle(spark):
             spark.conf.unset(name)
     assert [got[i] for i in range(len(texts))] == plain(texts, 20)
     assert "SortMergeJoin" in plan
+
+
+def shuffled_bytes(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    found = [files.apply(i) for i in range(files.size())]
+    return sum(f.length() for f in found if f.getName().startswith("shuffle_"))
+
+
+@pytest.mark.parametrize("remove", [suffixes.remove_repeats, repeats.drop_repeats])
+def test_shuffles_are_freed_once_their_result_is_stored(spark, remove):
+    # Made-up texts of random words, each with a passage that all share.
+    draw = random.Random(5)
+    shared, *own = (" ".join(f"{draw.getrandbits(40):x}" for _ in range(400)) for _ in range(41))
+    rows = spark.createDataFrame([(i, text + " " + shared) for i, text in enumerate(own)], "doc_id bigint, text string")
+    before = shuffled_bytes(spark)
+    found = remove(rows)
+    assert shuffled_bytes(spark) - before < 20_000
+    assert found.count() >= 39
