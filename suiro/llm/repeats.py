@@ -19,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from suiro.llm.buffers import run_hashes
 from suiro.llm.storage import row_key, stored
 from suiro.llm.suffixes import MIX, Cover, bounded, repeated_ranks, text_key
 from suiro.sources.tables import scan
@@ -31,21 +31,9 @@ WORD = re.compile(r"\S+")
 # the same words for Java's regular expressions
 ANY_WORD = r"(?U)[^\s\x1c-\x1f]+"
 SENTENCE_END = re.compile(r"[.!?]$")
-BASE = np.uint64(0x9E3779B97F4A7C15)
-CACHED = 1 << 18
 GROUPED = 1 << 20
 
 
-class WordHashes(dict):
-    """64-bit hashes of words; remembers a bounded number of them."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return found
-
-
 class Windows(Cover):
     """Runs of ``words`` words, ranked by hash, in texts of ``size`` bytes altogether."""
 
@@ -59,27 +47,32 @@ class Windows(Cover):
         ``steady`` marks the inside of one word said over and over, which would
         otherwise repeat itself at every word.
         """
-        hashes, waiting, count = WordHashes(), [], 0
+        rows, counts, waiting, size = [], [], [], 0
         for row, text in enumerate(column):
             words = (text.as_py() or "").lower().split()
-            n = len(words) - self.words + 1
-            if n < 1:
+            if len(words) < self.words:
                 continue
-            each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-            whole = np.zeros(n, np.uint64)
-            for k in range(self.words):
-                whole = whole * BASE + each[k : k + n]
-            # how many of the words before each place equal their predecessor
-            same = np.concatenate([[0, 0], np.cumsum(each[1:] == each[:-1])])
-            start = np.arange(n)
-            steady = (start > 0) & (same[start + self.words] - same[start] == self.words)
-            waiting.append((np.full(n, row), start, whole * MIX, steady))
-            count += n
-            if count >= GROUPED:
-                yield tuple(map(np.concatenate, zip(*waiting, strict=True)))
-                waiting, count = [], 0
+            rows.append(row)
+            counts.append(len(words))
+            waiting.append(" ".join(words).encode("utf-8", "surrogatepass"))
+            size += len(waiting[-1])
+            if size >= GROUPED:
+                yield self.hashed(rows, counts, waiting)
+                rows, counts, waiting, size = [], [], [], 0
         if waiting:
-            yield tuple(map(np.concatenate, zip(*waiting, strict=True)))
+            yield self.hashed(rows, counts, waiting)
+
+    def hashed(self, rows: list[int], counts: list[int], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What ``found`` returns, from texts whose words have one space between them."""
+        text = np.frombuffer(b" ".join(texts), np.uint8)
+        gaps = np.flatnonzero(text == ord(" "))
+        first, last = np.append(0, gaps + 1), np.append(gaps, len(text))
+        start = np.arange(len(first)) - np.repeat(np.cumsum(counts) - counts, counts)
+        whole = np.flatnonzero(start <= np.repeat(counts, counts) - self.words)
+        start = start[whole]
+        rank = run_hashes(text, first[whole], last[whole + self.words - 1]) * MIX
+        steady = (start > 0) & (rank == np.roll(rank, 1))
+        return np.repeat(rows, np.array(counts) - self.words + 1), start, rank, steady
 
     def ranks(self, column: pa.Array) -> Iterator[tuple[None, None, np.ndarray, np.ndarray]]:
         for _, start, rank, _ in self.found(column):
@@ -188,12 +181,12 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     paired = source.join(bounded(twins), "twin", "left")
     texts = paired.where("kept IS NULL OR key = kept.key").select("id", "key", "text")
 
-    repeated = stored(repeated_windows(texts, min_words), "repeated")
+    repeated = stored(repeated_windows(texts, min_words), "repeated", release=True)
     gone = repeated.select("key", "start", F.lit(None).cast("int").alias("held"), F.col("first.id").alias("first_id"))
     held = repeated.select("first.key", F.lit(None).cast("int").alias("start"), F.col("first.start").alias("held"), F.lit(None).alias("first_id"))
     cuts = gone.unionByName(held).groupBy("key").agg(*(F.sort_array(F.collect_set(c)).alias(f"{c}s") for c in ("start", "held", "first_id")))
     favoured = twins.select("kept.key", F.lit(False).alias("alone"))
-    cuts = stored(cuts.where(F.size("starts") > 0).join(favoured, "key", "left"), "cuts")
+    cuts = stored(cuts.where(F.size("starts") > 0).join(favoured, "key", "left"), "cuts", release=True)
     marked = texts.join(cuts, "key").dropDuplicates(["key"]).select("id", "text", "starts", "helds", "alone", "first_ids")
     removed_type = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
 

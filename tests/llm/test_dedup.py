@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from suiro.llm import exact, repeats, simhash
@@ -171,3 +172,16 @@ def pieces_left(text, removed):
         pieces.append(text[at:start])
         at = start + length
     return [*pieces, text[at:]]
+
+
+def test_windows_have_equal_ranks_if_their_words_are_equal():
+    # Made-up texts: other white space and capitals, one word said over and over, too few words, none.
+    texts = ["One two\u3000three four", "zero ONE  two\nthree four five", "no " + "so " * 6, "\u0130 s \u017f t u", "one two", "", None]
+    want = []
+    for row, text in enumerate(texts):
+        words = (text or "").lower().split()
+        found = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        want += [(row, i, found[i], i > 0 and found[i] == found[i - 1]) for i in range(len(found))]
+    (row, start, rank, steady), = repeats.Windows(3, 100).found(pa.array(texts))
+    assert list(zip(row, start, steady, strict=True)) == [(r, i, s) for r, i, _, s in want]
+    assert len({(w[2], int(k)) for w, k in zip(want, rank, strict=True)}) == len({w[2] for w in want}) == len(set(rank.tolist()))
