@@ -5,9 +5,9 @@ Per batch it writes the clean and anonymized changes under the batch id,
 merges the batch's changes into the stored SCD1 state (tombstones kept) and
 into the stored change log, in which each change knows the next of its key.
 The current users and the history are the rows of the two that aren't
-deletes.  State is split into key buckets
-(:class:`suiro.streaming.state.BucketedState`), so a batch reads and rewrites
-only the buckets of the ids it carries.  Stored rows are shuffled once per
+deletes; they are read from there and not stored a second time.  State is
+split into key buckets (:class:`suiro.streaming.state.BucketedState`), so a
+batch reads and rewrites only the buckets of the ids it carries.  Stored rows are shuffled once per
 batch and table: merging, ordering and writing all happen within a bucket.
 
 Every merge is a ``max`` over (sequence, delete flag, payload), which is
@@ -31,7 +31,9 @@ from suiro.streaming.state import BucketedState
 class ChangeApplier:
     """Maintains users_cdc_clean, users_cdc_anonymized, users (SCD1) and users_anonymized (SCD2)."""
 
-    STATE_TABLES = ("users_state", "users", "users_anonymized_log", "users_anonymized")
+    STATE_TABLES = ("users_state", "users_anonymized_log")
+    #: Tables that are the live rows of a state table, with the step that takes them from it.
+    LIVE_ROWS = {"users": ("users_state", cdc.scd1_current), "users_anonymized": ("users_anonymized_log", cdc.versions)}
     APPEND_TABLES = ("users_cdc_clean", "users_cdc_anonymized", "change_metrics")
 
     def __init__(
@@ -73,13 +75,10 @@ class ChangeApplier:
         people = cdc.sequenced(clean, cdc.USER_PAYLOAD)
         buckets = self.state.touched_buckets(people)
         if buckets:
-            state = self.state.write("users_state", self._merged("users_state", people, ["id"], buckets), batch_id, buckets)
-            self.state.write("users", cdc.scd1_current(state), batch_id, buckets)
-
+            self.state.write("users_state", self._merged("users_state", people, ["id"], buckets), batch_id, buckets)
             log = self._merged("users_anonymized_log", cdc.sequenced(anon, cdc.ANON_PAYLOAD), ["id", "timestamp"], buckets)
             following = F.lead("timestamp").over(Window.partitionBy("_kb", "id").orderBy("timestamp"))
-            log = self.state.write("users_anonymized_log", log.withColumn("__END_AT", following), batch_id, buckets)
-            self.state.write("users_anonymized", cdc.versions(log), batch_id, buckets)
+            self.state.write("users_anonymized_log", log.withColumn("__END_AT", following), batch_id, buckets)
         self.state.commit(batch_id)
 
     def _count_runs(self, batch: DataFrame, batch_id: int) -> None:
@@ -111,8 +110,9 @@ class ChangeApplier:
         if name in self.APPEND_TABLES:
             stored = self.spark.read.parquet(f"{self.root}/{name}")
             return stored.where(F.col("v") <= version).drop("v")
-        held = self.state.manifest(version).get(name, {})
-        paths = [f"{self.state.root}/{name}/v={v}/_kb={b}" for b, v in held.items() if v is not None]
+        source, live = self.LIVE_ROWS.get(name, (name, lambda rows: rows))
+        held = self.state.manifest(version).get(source, {})
+        paths = [f"{self.state.root}/{source}/v={v}/_kb={b}" for b, v in held.items() if v is not None]
         if not paths:
             raise ValueError(f"{name} is empty")
-        return self.spark.read.parquet(*paths)
+        return live(self.spark.read.parquet(*paths))

@@ -173,5 +173,19 @@ def test_a_batch_shuffles_stored_rows_once_per_table(spark, monkeypatch):
     for day in (2, 1):
         rows = [("INSERT", f"u{n}", f"2024-01-0{day}T00:00:00", "1990-01-01", *"abcde") for n in range(9)]
         applier.apply(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cdc.RAW_CHANGE_COLUMNS)), 2 - day)
-    assert shuffles == {"users_state": 1, "users": 0, "users_anonymized_log": 1, "users_anonymized": 0}
+    assert shuffles == {"users_state": 1, "users_anonymized_log": 1}
     assert applier.table("users_anonymized").count() == 18 and applier.table("users").count() == 9
+
+
+def test_users_and_history_are_stored_once(spark):
+    # Made-up changes: one user stays, one is deleted.
+    base = run_dir(spark, "test_stored_once")
+    applier = ChangeApplier(spark, base, AS_OF, buckets=2)
+    rows = [("INSERT", "a", 1), ("UPDATE", "a", 2), ("INSERT", "b", 1), ("DELETE", "b", 3)]
+    changes = [(kind, i, f"2024-01-0{day}T00:00:00", "1990-01-01", *"abcde") for kind, i, day in rows]
+    applier.apply(spark.createDataFrame(changes, ", ".join(f"{c} string" for c in cdc.RAW_CHANGE_COLUMNS)), 0)
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{base}/state")
+    assert stored.count() == 2 + 4  # the last change of each user, and every change
+    assert [r["id"] for r in applier.table("users").collect()] == ["a"]
+    history = {(r["id"], r["__START_AT"].day, r["__END_AT"] and r["__END_AT"].day) for r in applier.table("users_anonymized").collect()}
+    assert history == {("a", 1, 2), ("a", 2, None), ("b", 1, 3)}
